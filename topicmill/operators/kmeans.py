@@ -213,14 +213,15 @@ def local_kmeanspp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
 
 def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int = 1000,
               init_size: int = 1000, max_epochs: int = 100,
-              max_no_improvement: int = 10) -> KMeansResult:
+              max_no_improvement: int = 10, tol: float = 1e-4) -> KMeansResult:
     """Mini-batch k-means (Sculley 2010) with batches drawn by seeded hashing.
 
     Init: k-means++ on the first ``init_size`` rows of the hash order.  Each
     step assigns the rows of one hash bucket and moves every centre by
     c = (v c + sum x) / (v + m), v += m, m the bucket rows it won.  Stops after
     ``max_epochs`` passes or when the smoothed batch inertia has not improved
-    for ``max_no_improvement`` steps.  Each step is one Spark job.
+    by more than the relative ``tol`` for ``max_no_improvement`` steps.  Each
+    step is one Spark job, so vanishing improvements are not worth chasing.
     """
     n = features.count()
     sample = first_in_hash_order(features.select("doc_id", "idx", "val"), seed, init_size).collect()
@@ -253,7 +254,7 @@ def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int
             batch_inertia = inertia / m
             ewa = batch_inertia if ewa is None else ewa * (1 - alpha) + batch_inertia * alpha
             result.trace.append((step, inertia, int(m)))
-            if ewa < best:
+            if ewa < best * (1.0 - tol):
                 best, stale = ewa, 0
             else:
                 stale += 1

@@ -28,9 +28,13 @@ DEFAULT_MAX_DF = 0.5
 DEFAULT_MAX_FEATURES = 10_000
 
 
-def document_tokens(docs: DataFrame, words: list[str], text_col: str = "text") -> DataFrame:
-    """(doc_id, tokens): tokenized text with the stop words removed."""
-    return docs.select("doc_id", drop_stop_words(tokenize(F.col(text_col)), words).alias("tokens"))
+DOC_KEY = ("doc_id",)
+
+
+def document_tokens(docs: DataFrame, words: list[str], text_col: str = "text",
+                    keys=DOC_KEY) -> DataFrame:
+    """(keys..., tokens): tokenized text with the stop words removed."""
+    return docs.select(*keys, drop_stop_words(tokenize(F.col(text_col)), words).alias("tokens"))
 
 
 def by_document(docs: DataFrame) -> DataFrame:
@@ -38,10 +42,10 @@ def by_document(docs: DataFrame) -> DataFrame:
     return docs.repartition("doc_id")
 
 
-def _counts_with_empty(tokens: DataFrame) -> DataFrame:
-    """(doc_id, term, tf); a document without tokens keeps one row with a null term."""
-    exploded = tokens.select("doc_id", F.explode_outer("tokens").alias("term"))
-    return exploded.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+def _counts_with_empty(tokens: DataFrame, keys=DOC_KEY) -> DataFrame:
+    """(keys..., term, tf); a document without tokens keeps one row with a null term."""
+    exploded = tokens.select(*keys, F.explode_outer("tokens").alias("term"))
+    return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
@@ -107,27 +111,27 @@ def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
     return vocab.withColumn("idf", idf)
 
 
-def vectorize(tokens: DataFrame, vocab_idf: DataFrame) -> DataFrame:
+def vectorize(tokens: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> DataFrame:
     """Packed unit-length TF-IDF vectors (doc_id, idx, val) for every document.
 
     Terms outside the vocabulary vanish; a document without a known term gets
     empty arrays (a zero vector) but keeps its row.
     """
-    return vectorize_counts(_counts_with_empty(tokens), vocab_idf)
+    return vectorize_counts(_counts_with_empty(tokens, keys), vocab_idf, keys)
 
 
-def vectorize_counts(counts: DataFrame, vocab_idf: DataFrame) -> DataFrame:
+def vectorize_counts(counts: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> DataFrame:
     """``vectorize`` from per-document term counts (null term = no tokens)."""
     vocab = small_side(vocab_idf.select("term", "term_idx", "idf"))
     joined = counts.join(vocab, "term", "left")
     entry = F.when(F.col("term_idx").isNotNull(),
                    F.struct(F.col("term_idx").alias("i"),
                             (F.col("tf") * F.col("idf")).alias("w")))
-    packed = joined.groupBy("doc_id").agg(F.array_sort(F.collect_list(entry)).alias("e"))
+    packed = joined.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("e"))
     packed = packed.withColumn(
         "norm", F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"])))
     return packed.select(
-        "doc_id",
+        *keys,
         F.transform("e", lambda x: x["i"]).alias("idx"),
         F.transform("e", lambda x: x["w"] / F.col("norm")).alias("val"),
     )
@@ -156,12 +160,12 @@ class TfidfModel:
     n_docs: int
     n_features: int
 
-    def tokens(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        return document_tokens(docs, self.stop_words, text_col)
+    def tokens(self, docs: DataFrame, text_col: str = "text", keys=DOC_KEY) -> DataFrame:
+        return document_tokens(docs, self.stop_words, text_col, keys)
 
-    def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Packed vectors for any documents (doc_id, text) with this vocabulary."""
-        return vectorize(self.tokens(docs, text_col), self.vocab)
+    def transform(self, docs: DataFrame, text_col: str = "text", keys=DOC_KEY) -> DataFrame:
+        """Packed vectors for any documents (keys..., text) with this vocabulary."""
+        return vectorize(self.tokens(docs, text_col, keys), self.vocab, keys)
 
 
 @dataclass

@@ -15,7 +15,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(app_name: str = "topicmill", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
     UTC session time zone (all timestamps are UTC), adaptive query execution
@@ -32,6 +33,8 @@ def build_session(app_name: str = "topicmill", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
