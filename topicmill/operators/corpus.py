@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.hashing import hash_key
 from topicmill.functions.text import is_blank, normalize_name
+from topicmill.functions.timeparts import seconds_between, utc_date
 from topicmill.session import small_side
 
 CORPUS_COLUMNS = ["doc_id", "message_id", "split", "label", "posted_at", "ingested_at", "text"]
@@ -155,8 +156,8 @@ def late_post_report(posts: DataFrame) -> DataFrame:
     """Per posting day: posts, how many arrived late by 1 h / 1 d / 7 d, worst lag."""
     dated = (posts.dropDuplicates(["doc_id"])
              .where(F.col("posted_at").isNotNull())
-             .withColumn("lag_s", F.col("ingested_at").cast("double") - F.col("posted_at").cast("double")))
-    return (dated.groupBy(F.to_date("posted_at").alias("day"))
+             .withColumn("lag_s", seconds_between(F.col("ingested_at"), F.col("posted_at"))))
+    return (dated.groupBy(utc_date(F.col("posted_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_posts"),
                  F.count(F.when(F.col("lag_s") > 3600, 1)).alias("n_late_1h"),
                  F.count(F.when(F.col("lag_s") > 86400, 1)).alias("n_late_1d"),

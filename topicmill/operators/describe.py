@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import cluster_name
+from topicmill.functions.timeparts import utc_week_start
 
 DEFAULT_TOP_TERMS = 10
 
@@ -106,7 +107,7 @@ def ranked_members(assignment: DataFrame, n: int, farthest: bool = False) -> Dat
 def weekly_trend(corpus: DataFrame, assignment: DataFrame) -> DataFrame:
     """Posts per ISO week (Monday, UTC) and cluster, with their share of the week."""
     dated = (corpus.where(F.col("posted_at").isNotNull())
-             .select("doc_id", F.date_trunc("week", "posted_at").cast("date").alias("week")))
+             .select("doc_id", utc_week_start(F.col("posted_at")).alias("week")))
     rows = dated.join(assignment.select("doc_id", "cluster"), "doc_id")
     counts = rows.groupBy("week", "cluster").agg(F.count(F.lit(1)).alias("n_docs"))
     week_total = F.sum("n_docs").over(Window.partitionBy("week"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import requests as R
 from topicmill.functions.text import normalize_name
+from topicmill.functions.timeparts import seconds_between, utc_date
 from topicmill.functions.vectors import assign_nearest
 from topicmill.operators.model import TopicModel
 from topicmill.session import small_side
@@ -149,7 +150,7 @@ def traffic(scored: DataFrame, keys) -> DataFrame:
 
 
 def daily_traffic(requests: DataFrame) -> DataFrame:
-    o = outcomes(requests).withColumn("day", F.to_date("received_at")) \
+    o = outcomes(requests).withColumn("day", utc_date(F.col("received_at"))) \
         .withColumn("model_name", F.col("model_key"))
     return traffic(o, ["model_name", "day"])
 
@@ -164,5 +165,5 @@ def deployment_traffic(requests: DataFrame, deployments: DataFrame) -> DataFrame
 
 def delays(requests: DataFrame) -> DataFrame:
     return requests.select(
-        "request_id", F.col("model_key").alias("model_name"), F.to_date("received_at").alias("day"),
-        (F.col("received_at").cast("double") - F.col("sent_at").cast("double")).alias("delay"))
+        "request_id", F.col("model_key").alias("model_name"), utc_date(F.col("received_at")).alias("day"),
+        seconds_between(F.col("received_at"), F.col("sent_at")).alias("delay"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import requests as R
 from topicmill.functions.text import normalize_name
+from topicmill.functions.timeparts import utc_hour_start
 from topicmill.operators import serving as S
 from topicmill.operators.model import TopicModel
 from topicmill.sources.tables import REQUESTS_SCHEMA
@@ -75,7 +76,7 @@ def predictions_per_hour_stream(spark: SparkSession, source_dir: str, model: Top
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(R.text_outcome(F.col("body")) == R.OK)
         inst = S.predict_instances(valid, model).join(valid.select("request_id", "sent_at"), "request_id")
-        counts = (inst.groupBy(F.date_trunc("hour", "sent_at").alias("window_start"), "cluster")
+        counts = (inst.groupBy(utc_hour_start(F.col("sent_at")).alias("window_start"), "cluster")
                   .agg(F.count(F.lit(1)).alias("n_predictions")))
         prev = version_before(spark, totals_dir, batch_id)
         if prev is not None:
