@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicmill.functions.hashing import unit_hash
-from topicmill.functions.vectors import assign_nearest, centres_fit_broadcast, min_distance
+from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_broadcast, min_distance,
+                                         squared_distances)
 from topicmill.operators.corpus import first_in_hash_order
 
 # Keys of the per-cluster statistics carried next to the term sums in the
@@ -115,6 +120,50 @@ def _pass_statistics(assigned: DataFrame, k: int, dim: int, moved: F.Column):
     return sums, counts, inertia, n_moved
 
 
+def _batch_statistics(batch: DataFrame, centres: np.ndarray):
+    """Per-cluster sums, counts and inertia of one mini-batch, reduced in the kernel.
+
+    A mini-batch holds at most ``batch_size`` rows, so each partition's
+    partial sums are small; they are combined on the driver instead of
+    through a shuffle, making a step a single-stage job.
+    """
+    k, dim = centres.shape
+    bc = batch.sparkSession.sparkContext.broadcast(np.ascontiguousarray(centres))
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("s", T.DoubleType())])
+    width = dim + 2
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cur = bc.value
+        norms = np.einsum("ij,ij->i", cur, cur)
+        keys_all, vals_all = [], []
+        for b in batches:
+            n = b.num_rows
+            if n == 0:
+                continue
+            rows, flat_idx, flat_val = _flatten(b, "idx", "val")
+            d = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
+            best = np.argmin(d, axis=1)
+            keys_all.append(best[rows] * width + flat_idx + 2)
+            vals_all.append(flat_val)
+            keys_all.append(best * width)
+            vals_all.append(d[np.arange(n), best])
+            keys_all.append(best * width + 1)
+            vals_all.append(np.ones(n))
+        if keys_all:
+            keys = np.concatenate(keys_all)
+            vals = np.concatenate(vals_all)
+            uniq, inv = np.unique(keys, return_inverse=True)
+            sums = np.bincount(inv, weights=vals)
+            yield pa.RecordBatch.from_arrays([pa.array(uniq, pa.int64()), pa.array(sums, pa.float64())],
+                                             names=["key", "s"])
+
+    t = batch.select("idx", "val").mapInArrow(kernel, schema).toArrow()
+    bc.unpersist()
+    total = np.bincount(t.column("key").to_numpy(), weights=t.column("s").to_numpy(),
+                        minlength=k * width).reshape(k, width)
+    return total[:, 2:], total[:, 1], float(total[:, 0].sum())
+
+
 def lloyd(features: DataFrame, init: np.ndarray, max_iter: int = 100,
           fixed_iterations: int | None = None) -> KMeansResult:
     """Lloyd's algorithm from explicit centres.
@@ -242,8 +291,7 @@ def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int
         for b in order:
             step += 1
             batch = features.where(bucket == int(b))
-            assigned = assign_nearest(batch, centres)
-            sums, counts, inertia, _ = _pass_statistics(assigned, k, dim, F.lit(False))
+            sums, counts, inertia = _batch_statistics(batch, centres)
             m = counts.sum()
             if m == 0:
                 continue

@@ -62,8 +62,8 @@ class TopicModel:
 
 def unit_rows(col: str = "latent") -> F.Column:
     """A dense row divided by its Euclidean length; a zero row stays zero."""
-    norm = F.sqrt(F.aggregate(col, F.lit(0.0), lambda a, x: a + x * x))
-    return F.when(norm > 0, F.transform(col, lambda x: x / norm)).otherwise(F.col(col))
+    return F.aggregate(col, F.lit(0.0), lambda a, x: a + x * x,
+                       lambda a: F.when(a > 0, F.transform(col, lambda x: x / F.sqrt(a))).otherwise(F.col(col)))
 
 
 def latent_rows(df: DataFrame, col: str = "latent", normalize: bool = True) -> DataFrame:

@@ -128,13 +128,11 @@ def vectorize_counts(counts: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> D
                    F.struct(F.col("term_idx").alias("i"),
                             (F.col("tf") * F.col("idf")).alias("w")))
     packed = joined.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("e"))
-    packed = packed.withColumn(
-        "norm", F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"])))
-    return packed.select(
-        *keys,
-        F.transform("e", lambda x: x["i"]).alias("idx"),
-        F.transform("e", lambda x: x["w"] / F.col("norm")).alias("val"),
-    )
+    # The finish function divides by the norm once it is summed, so each
+    # document costs one pass over its entries.
+    unit = F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"],
+                       lambda acc: F.transform("e", lambda x: x["w"] / F.sqrt(acc)))
+    return packed.select(*keys, F.transform("e", lambda x: x["i"]).alias("idx"), unit.alias("val"))
 
 
 def long_view(features: DataFrame, vocab: DataFrame) -> DataFrame:

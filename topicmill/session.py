@@ -70,19 +70,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, "topicmill", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the checkpoint folder and continue from there.
-
-    Iterative jobs reuse the result many times; a reliable checkpoint means a
-    lost executor costs a re-read, not a replay of the whole feature pipeline.
-    The frame is computed once (cached while the checkpoint is written) and
-    the checkpointed copy is kept in memory for the passes that follow.
+def cut_lineage(df: DataFrame, purpose: str = "lineage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and continue from it.
+
+    Iterative jobs reuse the result many times; reading a written table means
+    a lost executor costs a re-read, not a replay of the whole feature
+    pipeline.  Parquet is written and read column-wise, which is much cheaper
+    than serialized RDD checkpoints; the re-read table is cached for the
+    passes that follow.
     """
-    checkpoint_root(df.sparkSession)
-    computed = df.persist()
-    saved = computed.checkpoint(eager=True).persist()
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    saved = df.sparkSession.read.parquet(path).persist()
     saved.count()
-    computed.unpersist()
     return saved
 
 
