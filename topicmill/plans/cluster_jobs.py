@@ -26,7 +26,7 @@ DEFAULT_ITERATIONS = 5
 
 
 def _fixed(spark, data_dir, k=None, iterations=DEFAULT_ITERATIONS, seed=DEFAULT_SEED):
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     return cf, fixed_start_kmeans(cf, k, iterations, seed)
 
 
@@ -48,7 +48,7 @@ def _scores(cf: CorpusFeatures, assignment: DataFrame) -> dict:
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=(5, 10, 15, 20, 25, 30),
                    iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     rows = []
     for k in ks:
         cl = fixed_start_kmeans(cf, k, iterations, seed)
@@ -62,7 +62,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=(5, 10, 15, 20, 25, 30
 
 def seed_stability(spark: SparkSession, data_dir: str, seeds=(42, 7, 11, 3),
                    iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     runs = {}
     for s in seeds:
         cl = fixed_start_kmeans(cf, None, iterations, s)
@@ -80,7 +80,7 @@ def seed_stability(spark: SparkSession, data_dir: str, seeds=(42, 7, 11, 3),
 
 def kmeanspp_seed(spark: SparkSession, data_dir: str, k: int | None = None,
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     k = n_labels(cf.corpus) if k is None else k
     _, ids = km.kmeanspp_start(cf.features, k, seed, cf.dim)
     return spark.createDataFrame(list(enumerate(ids)), "round int, doc_id long")
@@ -89,7 +89,7 @@ def kmeanspp_seed(spark: SparkSession, data_dir: str, k: int | None = None,
 def kmeans_lloyd(spark: SparkSession, data_dir: str, k: int | None = None,
                  seed: int = DEFAULT_SEED, max_iter: int = 100) -> DataFrame:
     """Full-batch k-means from a k-means++ start, until no row moves (at most 100)."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     k = n_labels(cf.corpus) if k is None else k
     init, _ = km.kmeanspp_start(cf.features, k, seed, cf.dim)
     res = km.lloyd(cf.features, init, max_iter=max_iter)
@@ -99,7 +99,7 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str, k: int | None = None,
 def kmeans_minibatch(spark: SparkSession, data_dir: str, k: int | None = None,
                      seed: int = DEFAULT_SEED, batch_size: int = 1000) -> DataFrame:
     """Mini-batch k-means (the default clustering); nearest saved centre per post."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     k = n_labels(cf.corpus) if k is None else k
     res = km.minibatch(cf.features, k, seed, cf.dim, batch_size=batch_size, init_size=1000)
     return km.assign(cf.features, res.centres).select("doc_id", "cluster", "sq_distance")

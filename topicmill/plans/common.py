@@ -47,8 +47,12 @@ class CorpusFeatures:
 
 def corpus_features(spark: SparkSession, data_dir: str, docs: DataFrame | None = None,
                     min_df: float = DEFAULT_MIN_DF, max_df: float = DEFAULT_MAX_DF,
-                    max_features: int = DEFAULT_MAX_FEATURES, checkpoint: bool = True) -> CorpusFeatures:
-    """TF-IDF features of the corpus (or of ``docs``), checkpointed for reuse."""
+                    max_features: int = DEFAULT_MAX_FEATURES, checkpoint: bool = False) -> CorpusFeatures:
+    """TF-IDF features of the corpus (or of ``docs``).
+
+    ``checkpoint`` writes the feature rows to a table in the checkpoint folder
+    first; iterative algorithms ask for it, one-pass reports do not.
+    """
     docs = corpus(spark, data_dir) if docs is None else docs
     fitted = fit_tfidf(docs, english_stop_words(spark, data_dir), min_df, max_df, max_features,
                        checkpoint=checkpoint)

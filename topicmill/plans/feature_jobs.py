@@ -43,12 +43,12 @@ def prune_terms(spark: SparkSession, data_dir: str, min_df: float = TF.DEFAULT_M
 
 def build_vocabulary(spark: SparkSession, data_dir: str,
                      max_features: int = TF.DEFAULT_MAX_FEATURES) -> DataFrame:
-    cf = corpus_features(spark, data_dir, max_features=max_features, checkpoint=False)
+    cf = corpus_features(spark, data_dir, max_features=max_features)
     return cf.vocab.select("term", "term_idx", "df", "cf")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    cf = corpus_features(spark, data_dir, checkpoint=False)
+    cf = corpus_features(spark, data_dir)
     return cf.vocab.select("term_idx", "term", "idf")
 
 
@@ -66,7 +66,7 @@ def _train_test(spark, data_dir):
     docs = corpus(spark, data_dir)
     train = docs.where(F.col("split") == "train")
     test = docs.where(F.col("split") == "test")
-    cf = corpus_features(spark, data_dir, docs=train, checkpoint=False)
+    cf = corpus_features(spark, data_dir, docs=train)
     return cf, test
 
 

@@ -16,7 +16,7 @@ DEFAULT_RANK = 100
 
 def lsa_fit(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK) -> DataFrame:
     """Exact top-r basis of the TF-IDF matrix."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     s, v = L.exact_svd(cf.features, cf.dim, r)
     return L.basis_table(spark, s, v, cf.vocab)
 
@@ -24,7 +24,7 @@ def lsa_fit(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK) -> DataFr
 def lsa_fit_randomized(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
                        seed: int = 0) -> DataFrame:
     """Approximate top-r basis by randomized subspace iteration."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     s, v = L.randomized_svd(cf.features, cf.dim, r, seed=seed)
     return L.basis_table(spark, s, v, cf.vocab)
 
@@ -40,13 +40,13 @@ def latent(cf: CorpusFeatures, v: np.ndarray) -> DataFrame:
 
 
 def lsa_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = False) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     return latent(cf, v)
 
 
 def normalize_rows(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = False) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     return latent(cf, v).select("doc_id", unit_rows("latent").alias("latent"))
 
@@ -58,7 +58,7 @@ def variance_ratio(cf: CorpusFeatures, v: np.ndarray, x_stats=None) -> float:
 
 def lsa_explained_variance(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
                            exact: bool = False) -> DataFrame:
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     ratio = variance_ratio(cf, v)
     return spark.createDataFrame([(float(ratio), L.percent(ratio))], "ratio double, pct int")
@@ -66,7 +66,7 @@ def lsa_explained_variance(spark: SparkSession, data_dir: str, r: int = DEFAULT_
 
 def lsa_rank_sweep(spark: SparkSession, data_dir: str, ranks=(10, 50, 100, 200)) -> DataFrame:
     """Explained variance for several ranks from one exact basis of the largest rank."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     top = max(ranks)
     s, v = L.exact_svd(cf.features, cf.dim, top)
     x_stats = L.column_sums(cf.features, cf.dim)
@@ -85,7 +85,7 @@ def back_project(spark: SparkSession, centres: np.ndarray, v: np.ndarray, vocab:
 def lsa_back_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
                      exact: bool = False) -> DataFrame:
     """Latent centres of the reproducible k-means on unit latent rows, mapped back."""
-    cf = corpus_features(spark, data_dir)
+    cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     cl = fixed_start_kmeans(latent_space(cf, v))
     return back_project(spark, cl.centres, v, cf.vocab)

@@ -95,7 +95,7 @@ def write_run(run: TrainedRun, location: str) -> DataFrame:
 def train_topic_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Default run: TF-IDF, mini-batch k-means, k = number of labels."""
     location = location or scratch_path(spark, "model-default")
-    run = train(corpus_features(spark, data_dir), minibatch=True, seed=42)
+    run = train(corpus_features(spark, data_dir, checkpoint=True), minibatch=True, seed=42)
     return write_run(run, location)
 
 
@@ -103,7 +103,7 @@ def train_topic_model_lsa(spark: SparkSession, data_dir: str, location: str | No
                           n_components: int = 100) -> DataFrame:
     """LSA run: 100 latent dimensions, unit rows, full Lloyd from k-means++."""
     location = location or scratch_path(spark, "model-lsa")
-    run = train(corpus_features(spark, data_dir), n_components=n_components, minibatch=False, seed=42)
+    run = train(corpus_features(spark, data_dir, checkpoint=True), n_components=n_components, minibatch=False, seed=42)
     return write_run(run, location)
 
 
@@ -111,7 +111,7 @@ def reproducible_model(spark: SparkSession, data_dir: str, location: str | None
                        n_components: int | None = None) -> tuple[str, TrainedRun]:
     """Train and save the reproducible model (hash-order start, five iterations)."""
     location = location or scratch_path(spark, "model-reproducible")
-    run = train(corpus_features(spark, data_dir), n_components=n_components, fixed_start=True)
+    run = train(corpus_features(spark, data_dir, checkpoint=True), n_components=n_components, fixed_start=True)
     model_store.save_model(spark, run.model, location)
     return location, run
 
@@ -130,7 +130,7 @@ def train_run(spark: SparkSession, data_dir: str, run_row, root: str, cache: dic
     if key not in cache:
         cache[key] = corpus_features(spark, data_dir, docs=docs, min_df=int(run_row["min_df"]),
                                      max_df=float(run_row["max_df"]),
-                                     max_features=int(run_row["max_features"]))
+                                     max_features=int(run_row["max_features"]), checkpoint=True)
     cf = cache[key]
     run = train(cf, k=run_row["n_clusters"], n_components=run_row["n_components"],
                 minibatch=bool(run_row["minibatch"]), seed=int(run_row["seed"]))
