@@ -35,3 +35,9 @@ def small_dir(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")

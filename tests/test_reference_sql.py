@@ -44,3 +44,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, small_dir, job, sql):
     ok, msg = compare(job(spark, small_dir), duck(small_dir), sql)
     assert ok, msg
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    ok, msg = compare(job(spark, odd_dir), duck(odd_dir), sql)
+    assert ok, msg

@@ -2,9 +2,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from topicmill.operators.corpus import clean_corpus
+from topicmill.operators.corpus import clean_corpus, quarantine_part
 from topicmill.sources.tables import read_table
-from topicmill.streaming.ingest import ingest_posts_stream
+from topicmill.streaming.ingest import checked_table_path, ingest_posts_stream
 
 
 def _write_chunks(spark, posts, folder, n):
@@ -43,5 +43,7 @@ def test_stream_ingest_survives_restart(spark, small_dir, scratch):
     cols = batch.columns
     assert streamed.count() == streamed.select("doc_id").distinct().count()
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
-    quarantine = spark.read.parquet(os.path.join(tables, "quarantine"))
+    _, batch_quarantine = clean_corpus(posts, groups)
+    quarantine = quarantine_part(spark.read.parquet(checked_table_path(tables)))
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+    assert sorted(quarantine.collect()) == sorted(batch_quarantine.collect())

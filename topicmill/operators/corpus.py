@@ -37,6 +37,32 @@ def validate_posts(posts: DataFrame, newsgroups: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_known")
 
 
+# Values of ``status``: the two parts of one checked-posts table.
+CORPUS = "corpus"
+QUARANTINE = "quarantine"
+
+
+def with_status(checked: DataFrame) -> DataFrame:
+    """Tag each checked row ``corpus`` or ``quarantine``.
+
+    Writing the tagged rows partitioned by ``status`` stores the corpus and
+    the quarantine in one pass over the feed (one scan, one de-duplication
+    shuffle) instead of one pass per table.
+    """
+    return checked.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit(CORPUS)).otherwise(F.lit(QUARANTINE)))
+
+
+def corpus_part(checked_table: DataFrame) -> DataFrame:
+    """The corpus rows of a checked-posts table (partition pruning reads only them)."""
+    return checked_table.where(F.col("status") == CORPUS).select(*CORPUS_COLUMNS)
+
+
+def quarantine_part(checked_table: DataFrame) -> DataFrame:
+    """(doc_id, reason) of the quarantined rows of a checked-posts table."""
+    return checked_table.where(F.col("status") == QUARANTINE).select("doc_id", "reason")
+
+
 def clean_corpus(posts: DataFrame, newsgroups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into the corpus and the quarantine.
 
@@ -84,14 +110,25 @@ def encode_labels(docs: DataFrame) -> DataFrame:
 
 
 def corpus_profile(corpus: DataFrame) -> DataFrame:
-    """One row of corpus sizes, the sorted label list and k."""
-    return corpus.agg(
-        F.count(F.lit(1)).alias("n_docs"),
+    """One row of corpus sizes, the sorted label list and k.
+
+    The distinct-text count is the count of non-null texts less the surplus
+    copies of every repeated text, so no text is shuffled for it either.
+    Document rows and surplus rows are unioned into one global aggregate.
+    """
+    docs = corpus.select("split", "label", F.col("text").isNotNull().alias("has_text"),
+                         F.lit(0).cast("long").alias("surplus"), F.lit(True).alias("is_doc"))
+    surplus = duplicate_text_groups(corpus).select(
+        F.lit(None).cast("string").alias("split"), F.lit(None).cast("string").alias("label"),
+        F.lit(False).alias("has_text"), (F.col("n_docs") - 1).alias("surplus"),
+        F.lit(False).alias("is_doc"))
+    return docs.unionByName(surplus).agg(
+        F.count(F.when(F.col("is_doc"), 1)).alias("n_docs"),
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
         F.count_distinct("label").cast("int").alias("n_labels"),
         F.sort_array(F.collect_set("label")).alias("labels"),
-        F.count_distinct("text").alias("n_distinct_texts"),
+        (F.count(F.when(F.col("has_text"), 1)) - F.sum("surplus")).cast("long").alias("n_distinct_texts"),
     )
 
 
@@ -132,9 +169,25 @@ def hash_positions(docs: DataFrame, seed: int = 42, id_col: str = "doc_id") -> D
             .select(id_col, (F.col("offset") + F.col("rank_in_bucket")).cast("long").alias("position")))
 
 
+def text_digests(corpus: DataFrame) -> DataFrame:
+    """(doc_id, label, digest): the SHA-256 digest of each post's text."""
+    return corpus.select("doc_id", "label", F.sha2(F.col("text"), 256).alias("digest"))
+
+
 def duplicate_text_groups(corpus: DataFrame) -> DataFrame:
-    """Texts held by two or more documents, compared exactly."""
-    return (corpus.groupBy("text")
+    """Texts held by two or more documents, compared exactly.
+
+    Grouping by the text itself would shuffle every text of the corpus.
+    Instead the 32-byte digests are counted (with map-side combine), only
+    documents whose digest repeats fetch their text back by doc_id, and those
+    are grouped by (digest, text) - equal texts are still compared exactly,
+    but only texts that can repeat ever cross the network.
+    """
+    digests = text_digests(corpus)
+    repeated = digests.groupBy("digest").count().where(F.col("count") >= 2).select("digest")
+    candidates = digests.join(repeated, "digest", "left_semi")
+    texts = candidates.join(corpus.select("doc_id", "text"), "doc_id")
+    return (texts.groupBy("digest", "text")
             .agg(F.min("doc_id").alias("first_doc_id"),
                  F.count(F.lit(1)).alias("n_docs"),
                  F.sort_array(F.collect_list("doc_id")).alias("doc_ids"),

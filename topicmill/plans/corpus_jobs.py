@@ -17,14 +17,17 @@ from topicmill.sources.tables import read_table
 def ingest_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw feed, write the corpus and quarantine tables, return the corpus.
 
-    ``out_dir`` receives ``corpus/`` and ``quarantine/`` (doc_id, reason).
+    Both tables are the two ``status`` partitions of one Parquet table,
+    ``<out_dir>/posts_checked``: ``status=corpus`` holds the corpus rows and
+    ``status=quarantine`` the failed rows with their ``reason``.  One scan of
+    the feed and one de-duplication shuffle produce both.
     """
     out_dir = out_dir or scratch_path(spark, "ingest")
-    docs, quarantine = C.clean_corpus(read_table(spark, data_dir, "posts"),
-                                      read_table(spark, data_dir, "newsgroups"))
-    docs.write.mode("overwrite").parquet(os.path.join(out_dir, "corpus"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "corpus"))
+    posts = read_table(spark, data_dir, "posts")
+    checked = C.validate_posts(posts.dropDuplicates(["doc_id"]), read_table(spark, data_dir, "newsgroups"))
+    path = os.path.join(out_dir, "posts_checked")
+    C.with_status(checked).write.mode("overwrite").partitionBy("status").parquet(path)
+    return C.corpus_part(spark.read.parquet(path))
 
 
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
