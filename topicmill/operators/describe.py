@@ -97,7 +97,13 @@ def cluster_sizes(assignment: DataFrame, k: int) -> DataFrame:
 
 
 def ranked_members(assignment: DataFrame, n: int, farthest: bool = False) -> DataFrame:
-    """Per cluster, the ``n`` members nearest (or farthest) from the centre."""
+    """Per cluster, the ``n`` members nearest (or farthest) from the centre.
+
+    The filter on ``row_number`` lets Spark plan a partial window group limit
+    before the shuffle: each map task sends at most ``n`` rows per cluster,
+    so a cluster holding most of the corpus costs no more to shuffle than a
+    small one.
+    """
     order = F.desc("sq_distance") if farthest else F.asc("sq_distance")
     w = Window.partitionBy("cluster").orderBy(order, F.asc("doc_id"))
     return (assignment.withColumn("rank", F.row_number().over(w).cast("int"))
