@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 # executor.  Above it, joins fall back to a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Streaming de-duplication keeps one key per post ever seen; RocksDB holds
+# that state off the JVM heap.  A provider named by the cluster is kept.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "topicmill", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -20,7 +25,8 @@ def build_session(app_name: str = "topicmill", master: str | None = None,
     """Create (or reuse) a session with the settings the library relies on.
 
     UTC session time zone (all timestamps are UTC), adaptive query execution
-    with skew-join handling, Arrow batches for the NumPy kernels and no web UI.
+    with skew-join handling, Arrow batches for the NumPy kernels, the RocksDB
+    state store for streams (unless the cluster names one) and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +45,8 @@ def build_session(app_name: str = "topicmill", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     return spark
 
 
