@@ -23,11 +23,16 @@ def ingest_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the feed and one de-duplication shuffle produce both.
     """
     out_dir = out_dir or scratch_path(spark, "ingest")
-    posts = read_table(spark, data_dir, "posts")
-    checked = C.validate_posts(posts.dropDuplicates(["doc_id"]), read_table(spark, data_dir, "newsgroups"))
-    path = os.path.join(out_dir, "posts_checked")
+    checked = write_checked(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "newsgroups"),
+                            os.path.join(out_dir, "posts_checked"))
+    return C.corpus_part(checked)
+
+
+def write_checked(posts: DataFrame, newsgroups: DataFrame, path: str) -> DataFrame:
+    """Write one delivery, validated and de-duplicated, as a status-partitioned table."""
+    checked = C.validate_posts(posts.dropDuplicates(["doc_id"]), newsgroups)
     C.with_status(checked).write.mode("overwrite").partitionBy("status").parquet(path)
-    return C.corpus_part(spark.read.parquet(path))
+    return posts.sparkSession.read.parquet(path)
 
 
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +75,22 @@ def upsert_posts(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-01 0
                  table_dir: str | None = None) -> DataFrame:
     """Build the corpus table from rows ingested before ``cutoff``, then merge the rest.
 
-    The second delivery is validated like the first (its failures are written
-    to ``quarantine_delivery/``) and merged by doc_id: new ids are inserted,
+    Each delivery is validated in one pass into a status-partitioned table
+    (``checked_initial/``, ``checked_delivery/``; failures under
+    ``status=quarantine``), and the second is merged by doc_id: new ids are inserted,
     present ones left unchanged.  Merging the same delivery twice is a no-op.
     """
     table_dir = table_dir or scratch_path(spark, "upsert-posts")
     posts = read_table(spark, data_dir, "posts")
     groups = read_table(spark, data_dir, "newsgroups")
     ts = F.to_timestamp(F.lit(cutoff))
-    first, q1 = C.clean_corpus(posts.where(F.col("ingested_at") < ts), groups)
+    first = write_checked(posts.where(F.col("ingested_at") < ts), groups,
+                          os.path.join(table_dir, "checked_initial"))
     v1 = os.path.join(table_dir, "corpus_v1")
-    first.write.mode("overwrite").parquet(v1)
-    q1.write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine_initial"))
-    existing = spark.read.parquet(v1)
-    delivery, q2 = C.clean_corpus(posts.where(F.col("ingested_at") >= ts), groups)
-    q2.write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine_delivery"))
-    merged = merge_by_key(existing, delivery, "doc_id")
+    C.corpus_part(first).write.mode("overwrite").parquet(v1)
+    delivery = C.corpus_part(write_checked(posts.where(F.col("ingested_at") >= ts), groups,
+                                           os.path.join(table_dir, "checked_delivery")))
+    merged = merge_by_key(spark.read.parquet(v1), delivery, "doc_id")
     v2 = os.path.join(table_dir, "corpus_v2")
     merged.write.mode("overwrite").parquet(v2)
     again = merge_by_key(spark.read.parquet(v2), delivery, "doc_id")
