@@ -113,3 +113,19 @@ def test_minibatch_gives_nearest_saved_centre(spark, six):
         assert r.cluster == int(np.argmin(d))
     assert len({tuple(c) for c in res.centres}) == 2
     assert feats.agg(F.count("*")).first()[0] == 6
+
+
+def test_epoch_table_holds_each_batch_and_prunes_to_it(spark, scratch):
+    import os
+    n_batches = 40
+    rows = spark.range(0, 2000).select(
+        F.col("id").alias("doc_id"), F.array(F.lit(0)).alias("idx"), F.array(F.lit(1.0)).alias("val"))
+    bucket = F.pmod(F.xxhash64(F.lit(7), F.lit(0), F.col("doc_id")), F.lit(n_batches))
+    epoch = km.epoch_batches(rows, bucket, n_batches, os.path.join(scratch, "epoch"))
+    for b in (0, 17, 39):
+        got = sorted(r.doc_id for r in km.batch_rows(epoch, b).select("doc_id").collect())
+        want = sorted(r.doc_id for r in rows.where(bucket == b).select("doc_id").collect())
+        assert got == want and got
+    plan = km.batch_rows(epoch, 17)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_group" in plan
+    assert "PushedFilters: [IsNotNull(batch), EqualTo(batch,17)]" in plan

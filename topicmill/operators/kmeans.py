@@ -23,6 +23,7 @@ from topicmill.functions.hashing import unit_hash
 from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_broadcast, min_distance,
                                          squared_distances)
 from topicmill.operators.corpus import first_in_hash_order
+from topicmill.session import scratch_path
 
 # Keys of the per-cluster statistics carried next to the term sums in the
 # single aggregation of a pass (term indexes are never negative).
@@ -260,13 +261,43 @@ def local_kmeanspp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return x[chosen].copy()
 
 
+# Mini-batches per directory of an epoch table: each step lists one
+# ``batch_group`` directory and, inside it, reads only the row groups whose
+# ``batch`` statistics can hold its batch.
+EPOCH_GROUP_BATCHES = 16
+
+
+def epoch_batches(features: DataFrame, batch: F.Column, n_batches: int, path: str) -> DataFrame:
+    """Write one epoch's rows clustered by mini-batch and return the table.
+
+    Filtering the feature table by a hashed batch id would scan every row for
+    every step.  Written once per epoch - directories per group of
+    ``EPOCH_GROUP_BATCHES`` batches, rows sorted by batch inside - a step's
+    filter is answered by partition pruning and Parquet statistics, so it
+    reads about one batch.  Batch ids are uniform hashes, so the groups are
+    even.  ``path`` is overwritten by each epoch.
+    """
+    rows = features.select("doc_id", "idx", "val", batch.cast("long").alias("batch"))
+    grouped = rows.withColumn("batch_group", F.floor(F.col("batch") / F.lit(EPOCH_GROUP_BATCHES)))
+    n_groups = max(1, -(-n_batches // EPOCH_GROUP_BATCHES))
+    (grouped.repartition(n_groups, "batch_group").sortWithinPartitions("batch")
+     .write.mode("overwrite").partitionBy("batch_group").parquet(path))
+    return features.sparkSession.read.parquet(path)
+
+
+def batch_rows(epoch: DataFrame, b: int) -> DataFrame:
+    """The rows of mini-batch ``b`` of an epoch table."""
+    return epoch.where((F.col("batch_group") == b // EPOCH_GROUP_BATCHES) & (F.col("batch") == b))
+
+
 def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int = 1000,
               init_size: int = 1000, max_epochs: int = 100,
               max_no_improvement: int = 10, tol: float = 1e-4) -> KMeansResult:
     """Mini-batch k-means (Sculley 2010) with batches drawn by seeded hashing.
 
     Init: k-means++ on the first ``init_size`` rows of the hash order.  Each
-    step assigns the rows of one hash bucket and moves every centre by
+    epoch writes its rows clustered by hash bucket (``epoch_batches``), and each
+    step assigns the rows of one bucket and moves every centre by
     c = (v c + sum x) / (v + m), v += m, m the bucket rows it won.  Stops after
     ``max_epochs`` passes or when the smoothed batch inertia has not improved
     by more than the relative ``tol`` for ``max_no_improvement`` steps.  Each
@@ -285,13 +316,14 @@ def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int
     stale = 0
     alpha = min(1.0, batch_size * 2.0 / (n + 1))
     step = 0
+    epoch_path = scratch_path(features.sparkSession, "minibatch-epochs")
     for epoch in range(max_epochs):
         order = rng.permutation(n_batches)
         bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("doc_id")), F.lit(n_batches))
+        epoch_rows = epoch_batches(features, bucket, n_batches, epoch_path)
         for b in order:
             step += 1
-            batch = features.where(bucket == int(b))
-            sums, counts, inertia = _batch_statistics(batch, centres)
+            sums, counts, inertia = _batch_statistics(batch_rows(epoch_rows, int(b)), centres)
             m = counts.sum()
             if m == 0:
                 continue
