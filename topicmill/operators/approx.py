@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_terms_per_group(tokens: DataFrame, groups: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(newsgroup, n_posts exact, n_terms approximate) via HyperLogLog++."""
-    rows = tokens.join(groups.select("doc_id", F.col("label").alias("newsgroup")), "doc_id")
-    exploded = rows.select("newsgroup", "doc_id", F.explode_outer("tokens").alias("term"))
+def distinct_terms_per_group(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """(newsgroup, n_posts exact, n_terms approximate) via HyperLogLog++.
+
+    ``tokens`` holds one row per document: (doc_id, label, tokens).  A
+    document is counted at its first token (or its single null-token row),
+    so one aggregation by newsgroup gives both figures and each partition
+    keeps one sketch per newsgroup - an exact distinct count of doc_id next
+    to the sketch would make Spark group by (newsgroup, doc_id) first and
+    hold a sketch per document.
+    """
+    exploded = tokens.select(F.col("label").alias("newsgroup"),
+                             F.posexplode_outer("tokens").alias("pos", "term"))
     return exploded.groupBy("newsgroup").agg(
-        F.count_distinct("doc_id").alias("n_posts"),
+        F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("n_posts"),
         F.approx_count_distinct("term", rsd).alias("n_terms"))
 
 

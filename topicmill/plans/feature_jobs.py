@@ -84,7 +84,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_terms_per_group_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus(spark, data_dir)
     return approx.distinct_terms_per_group(
-        TF.document_tokens(docs, english_stop_words(spark, data_dir)), docs)
+        TF.document_tokens(docs, english_stop_words(spark, data_dir), keys=("doc_id", "label")))
 
 
 def frequent_terms_approx(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
