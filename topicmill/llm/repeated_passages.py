@@ -318,3 +318,27 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """The bytes of ``text`` outside ``spans``, which are sorted and apart."""
     kept = [0, *(x for span in spans for x in span), len(text)]
     return b"".join([text[s:e] for s, e in zip(kept[::2], kept[1::2])])
+
+
+def without_repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
+                              text_column: str = "text") -> DataFrame:
+    """``docs`` with its texts cut as ``with_repeated_spans`` says; nulls stay null.
+
+    Spans may end inside a character; what is left of it goes too.
+    """
+    names = docs.columns
+    at = names.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[at].to_pylist()
+            for i, starts in enumerate(batch[-1].to_pylist()):
+                if texts[i] is not None:
+                    texts[i] = without_spans(texts[i], removed_spans(starts, length)).decode("utf-8", "ignore")
+            columns = list(batch.columns[:-1])
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    marked = with_repeated_spans(docs, length, id_column, text_column)
+    spans = marked["repeated_spans"].alias("__spans")
+    return marked.select(*names, spans).mapInArrow(run, docs.schema)
