@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm.common import id_or_lowest, read, saved
+from topicmill.llm.common import read, saved
 from topicmill.llm.credentials import without_credentials
 from topicmill.llm.jobs import BATCH_WORDS, LENGTH_BUCKETS, PASSAGE_BYTES, word_count
 from topicmill.llm.length_buckets import packed
 from topicmill.llm.line_quality import kept_documents
 from topicmill.llm.repeated_passages import without_repeated_passages
-from topicmill.llm.simhash import near_duplicate_groups
+from topicmill.llm.simhash import without_near_duplicates
 
 
 def recounted(docs: DataFrame) -> DataFrame:
@@ -25,12 +25,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once if its row repeats."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(id_or_lowest("id").alias("__id")).distinct()
-    once = Window.partitionBy("__id").orderBy("__id")
-    return (docs.withColumn("__id", id_or_lowest("doc_id")).join(kept, "__id")
-            .withColumn("__copy", F.row_number().over(once)).where("__copy = 1").select(docs.columns))
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    return without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

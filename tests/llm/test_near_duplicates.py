@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from topicmill.llm.components import components
-from topicmill.llm.simhash import fingerprint, near_duplicate_groups, within_radius
+from topicmill.llm.simhash import fingerprint, near_duplicate_groups, within_radius, without_near_duplicates
 
 
 def plain_fingerprint(text, shingle_words=3):
@@ -90,3 +90,15 @@ def test_odd_rows_have_defined_groups(spark):
     assert by_id[4] == by_id[5] == 4
     assert {r.component_id for r in got if r.id is None} == {4, None}
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(4, "one two", "a"), (2, "one two", "b"), (None, "one two", "c"), (7, "one", "a"), (7, "one", "b"),
+            (7, "another text altogether", "c"), (None, "all alone here now", "d"), (None, "and a second one here", "e"), (9, None, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, [
+        (2, "one two"), (7, "one"), (7, "another text altogether"), (None, "all alone here now"),
+        (None, "and a second one here"), (9, None)]))
+    assert without_near_duplicates(docs.limit(0)).collect() == []

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,21 +42,36 @@ def strong_spans(text: str) -> list[Span]:
 
 
 def near(parts: list[Span], others: list[Span], scopes: list[int]) -> list[Span]:
-    """The ``parts`` that have one of ``others`` in their scope within ``REACH``: an interval join."""
+    """The ``parts`` that have one of ``others`` in their scope within ``REACH``: an interval join.
+
+    ``scopes`` lists where scopes end.  Both sides are sorted once and looked up by
+    bisection, so that texts with many candidates cost little more than their length.
+    """
     others = sorted(others)
-    widest = max((end - start for start, end, _ in others), default=0)
+    starts = [start for start, _, _ in others]
+    scope = [bisect_right(scopes, start) for start in starts]
+    # the farthest end among the others of a scope, up to each of them
+    reached = [end for _, end, _ in others]
+    for i in range(1, len(others)):
+        if scope[i] == scope[i - 1]:
+            reached[i] = max(reached[i], reached[i - 1])
     kept = []
     for part in parts:
-        scope = bisect_left(scopes, part[0] + 1)
-        at = bisect_left(others, (part[0] - REACH - widest,))
-        while at < len(others) and others[at][0] <= part[1] + REACH:
-            if others[at][1] >= part[0] - REACH and bisect_left(scopes, others[at][0] + 1) == scope:
-                kept.append(part)
-                break
-            at += 1
+        own = bisect_right(scopes, part[0])
+        last = min([part[1] + REACH + 1, *scopes[own:own + 1]])
+        i = bisect_left(starts, last) - 1
+        if i >= 0 and scope[i] == own and reached[i] >= part[0] - REACH:
+            kept.append(part)
     return kept
 
 
+def outside(spans: list[Span], covered: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of ``covered``."""
+    covered = sorted(covered)
+    starts, ends = [s for s, _, _ in covered], list(accumulate((e for _, e, _ in covered), max))
+    return [s for s in spans if not (i := bisect_left(starts, s[1])) or ends[i - 1] <= s[0]]
+
+
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak candidates next to their complements.
 
@@ -70,13 +86,11 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     accesses = [s for s in strong if s[2] == "access"]
     if not identifiers and not accesses:
         return []
-    covered = sorted(strong)
-    free = lambda spans: [s for s in spans if not any(a < s[1] and s[0] < b for a, b, _ in covered)]
-    keys, identifiers = free(keys), free(identifiers)
+    keys, identifiers = outside(keys, strong), outside(identifiers, strong)
     scopes = [m.end() for m in BLANK_LINE.finditer(text)]
     linked_keys = near(keys, identifiers + accesses, scopes)
     linked_identifiers = near(identifiers, linked_keys + secrets, scopes)
-    endpoints = free([(m.start(), m.end(), "endpoint") for m in WEAK_ENDPOINT.finditer(text)])
+    endpoints = outside([(m.start(), m.end(), "endpoint") for m in WEAK_ENDPOINT.finditer(text)], strong)
     both = near(near(endpoints, linked_keys + secrets, scopes), linked_identifiers + accesses, scopes)
     return linked_keys + linked_identifiers + both
 

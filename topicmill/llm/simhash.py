@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.llm.common import map_rows, saved
@@ -16,6 +16,8 @@ from topicmill.llm.components import components, merge_links
 
 HASH_SEED = 42
 BITS = 64
+# Stands for a null id, so that documents with an id come first.
+LAST_ID = (1 << 63) - 1
 
 # Fingerprints that one task compares with each other; larger buckets are split
 # into parts, and every pair of parts is compared in a task of its own.
@@ -52,12 +54,19 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """``(id, fingerprint)`` of every row."""
+    """``(id, tag, fingerprint)`` of every row; the tag is a hash of the text."""
     def rows(batch: pa.RecordBatch) -> list[tuple]:
-        return [(i, fingerprint(t.as_py(), shingle_words)) for i, t in zip(batch[0].to_pylist(), batch[1])]
+        return [(i, tag, fingerprint(t.as_py(), shingle_words))
+                for i, tag, t in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2])]
 
-    return map_rows(docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")),
-                    "id long, fingerprint long", rows)
+    text = F.col(text_column).cast("string")
+    return map_rows(docs.select(F.col(id_column).cast("long"), F.xxhash64(text), text),
+                    "id long, tag long, fingerprint long", rows)
+
+
+def place(id_column: str, tag: Column) -> Column:
+    """Orders documents: by id, null last, then by the hash of the text."""
+    return F.struct(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("id"), tag.alias("tag"))
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -187,19 +196,36 @@ def _bucket_links(columns: list[np.ndarray], max_bits: int) -> pa.RecordBatch:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, fingerprint, component_id)`` of every row of ``docs``.
+    """``(id, fingerprint, component_id, first)`` of every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
-    ``component_id`` is the smallest id reachable over links.  Equal fingerprints
-    are compared once, so large groups of copies cost no more than one document.
-    Null ids are never a component id unless all ids of the component are null;
-    null and blank texts share fingerprint 0; repeated rows stay repeated.
+    ``component_id`` is the smallest id reachable over links and ``first`` the place (id
+    and hash of the text) of that document.  Equal fingerprints are compared once, so
+    large groups of copies cost no more than one document.  Null ids are never a
+    component id unless all ids of the component are null; null and blank texts
+    share fingerprint 0; repeated rows stay repeated.
     """
     prints = saved(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("lowest")), "distinct-fingerprints")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(place("id", F.col("tag"))).alias("first")), "distinct-fingerprints")
     roots = components(fingerprint_links(distinct.select("fingerprint"), max_bits))
     rooted = saved(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                    .withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
-    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    of_print = rooted.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("id", "fingerprint", "component_id")
+    first = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    of_print = rooted.select("fingerprint", "root").join(first, "root").select("fingerprint", "first")
+    return prints.join(of_print, "fingerprint").select(
+        "id", "fingerprint", F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("component_id"), "first")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
+                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates.
+
+    It is the one with the smallest id, without an id only if all lack one; among equal
+    ids a hash of the text decides.  Of rows equal in id and text one stays.
+    """
+    chosen = (near_duplicate_groups(docs, shingle_words, max_bits, id_column, text_column)
+              .select(F.col("first").alias("__place")).distinct())
+    once = Window.partitionBy("__place").orderBy("__place")
+    keyed = docs.withColumn("__place", place(id_column, F.xxhash64(F.col(text_column).cast("string"))))
+    return (keyed.join(chosen, "__place").withColumn("__copy", F.row_number().over(once)).where("__copy = 1")
+            .select(docs.columns))
