@@ -23,8 +23,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MATRIX_BYTES = 128
 # Encoded pieces a task remembers before it starts afresh.
 REMEMBERED_PIECES = 1 << 19
-# Texts whose new pieces are encoded together.
-TEXTS_AT_ONCE = 512
 
 
 class PairTable:
@@ -178,10 +176,7 @@ def map_tokens(docs: DataFrame, rank_file: str, schema: str, summary: Callable[[
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         bpe = load_bpe(ranks.value)
-        ids = batch[0].to_pylist()
-        for lo in range(0, len(ids), TEXTS_AT_ONCE):
-            texts = [t or "" for t in batch[1].slice(lo, TEXTS_AT_ONCE).to_pylist()]
-            for i, tokens in zip(ids[lo:], bpe.encode(texts)):
-                yield (i, *summary(bpe, tokens))
+        for i, tokens in zip(batch[0].to_pylist(), bpe.encode([t or "" for t in batch[1].to_pylist()])):
+            yield (i, *summary(bpe, tokens))
 
     return map_rows(docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")), f"id long, {schema}", rows)

@@ -13,6 +13,9 @@ from topicmill.session import scratch_path
 # Null ids sort before every other id; joins then need no null handling.
 NULL_ID = -(1 << 63)
 
+# Rows whose results ``map_rows`` holds as Python objects at a time.
+ROWS_AT_ONCE = 512
+
 # Rows that one task numbers at a time in ``with_slots``.
 SLOT_CHUNK_ROWS = 200_000
 
@@ -43,14 +46,14 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 def map_rows(df: DataFrame, schema: str,
              rows: Callable[[pa.RecordBatch], Iterator[tuple] | list[tuple]]) -> DataFrame:
-    """Apply ``rows`` (record batch in, tuples out) to every Arrow batch of ``df``."""
+    """Apply ``rows`` (record batch in, tuples out) to ``df``, at most ``ROWS_AT_ONCE`` rows at a time."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(lo, ROWS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, ROWS_AT_ONCE)):
             columns = list(zip(*rows(batch))) or [()] * len(arrow)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, field.type) for values, field in zip(columns, arrow)], schema=arrow)
