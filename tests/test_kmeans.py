@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,31 +103,81 @@ def test_kmeanspp_laws(six):
             assert ((centres[a] - centres[b]) ** 2).sum() > 0
 
 
-def test_minibatch_gives_nearest_saved_centre(spark, six):
-    _, feats, dim = six
-    res = km.minibatch(feats, 2, 42, dim, batch_size=2, init_size=6, max_epochs=5)
-    assigned = km.assign(feats, res.centres).collect()
-    x = {r.doc_id: r for r in feats.collect()}
-    for r in assigned:
-        v = np.zeros(dim)
-        v[x[r.doc_id].idx] = x[r.doc_id].val
-        d = ((res.centres - v) ** 2).sum(axis=1)
-        assert r.cluster == int(np.argmin(d))
-    assert len({tuple(c) for c in res.centres}) == 2
-    assert feats.agg(F.count("*")).first()[0] == 6
-
-
-def test_epoch_table_holds_each_batch_and_prunes_to_it(spark, scratch):
+def plain_minibatch(points, k, seed, batch_size):
+    """The same training on lists of (doc_id, vector) in hash order."""
+    x = np.array([v for _, v in points])
+    nearest = lambda v, others: min((((v - c) ** 2).sum() for c in others), default=1.0)
+
+    def draw(drawn_in, j, centres):
+        others = [c for i, c in enumerate(centres) if i != j]
+        race = {}
+        for i, v in points[:max(1000, 3 * k)]:
+            u = (int(hashlib.md5(f"{seed}:{drawn_in}:{j}:{i}".encode()).hexdigest()[:13], 16) + 0.5) / 2 ** 52
+            if nearest(v, others) >= 1e-12:
+                race[i] = -np.log(u) / nearest(v, others)
+        return dict(points)[min(race, key=race.get)]
+
+    centres, weight, trace, before = [], np.zeros(k), [], np.inf
+    for j in range(k):
+        centres.append(draw(0, j, centres))
+    for p in range(1, 101):
+        total = 0
+        for b, lo in enumerate(range(0, len(x), batch_size)):
+            part = x[lo:lo + batch_size]
+            away = ((part[:, None] - np.array(centres)[None]) ** 2).sum(-1)
+            total += away.min(axis=1).sum()
+            trace.append([p, b, len(part), away.min(axis=1).mean(), 0])
+            for j in range(k):
+                mine = part[away.argmin(axis=1) == j]
+                if len(mine):
+                    centres[j] = (weight[j] * centres[j] + mine.sum(axis=0)) / (weight[j] + len(mine))
+                    weight[j] += len(mine)
+        if total > 0.999 * before:
+            return np.array(centres), trace
+        before, starved = total, weight < 0.01 * weight.max()
+        for j in np.flatnonzero(starved):
+            centres[j] = draw(p, j, centres)
+        weight[starved], trace[-1][4] = weight[~starved].min(), int(starved.sum())
+
+
+def test_minibatch_equals_plain_training(spark):
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(size=(700, 3)), np.full((1, 3), 60.0), np.zeros((3, 3))])
+    points = sorted(((i, v) for i, v in enumerate(x)), key=lambda p: hashlib.md5(f"42:{p[0]}".encode()).hexdigest())
+    df = spark.createDataFrame([(i, [0, 1, 2], v.tolist()) for i, v in enumerate(x)], "doc_id long, idx array<int>, val array<double>")
+    got = km.minibatch(df, 3, 42, 3, batch_size=300)
+    centres, trace = plain_minibatch(points, 3, 42, 300)
+    assert np.allclose(got.centres, centres, atol=1e-9)
+    assert np.allclose(np.array(got.trace, float), np.array(trace, float), atol=1e-9)
+    assert sum(row[4] for row in trace) > 0
+
+
+def test_minibatch_trains_more_centres_than_a_batch_has_rows(spark):
+    df = spark.range(1500).selectExpr("id as doc_id", "array(0) as idx", "array(double(id)) as val")
+    res = km.minibatch(df, 1200, 42, 1, max_passes=1)
+    assert len(np.unique(res.centres)) == 1200
+
+
+def test_equal_vectors_are_never_chosen_twice(spark):
+    rows = [(i, [0, 1], [[0.1, 0.7], [0.3, 0.3], [0.9, 0.2]][i % 3]) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, idx array<int>, val array<double>")
+    for start in (km.kmeanspp_start, km.hash_walk_start):
+        assert len({tuple(c) for c in start(df, 3, 1, 2)[0]}) == 3
+        with pytest.raises(ValueError):
+            start(df, 5, 1, 2)
+
+
+def test_batch_table_holds_each_batch_and_prunes_to_it(spark, scratch):
     import os
     n_batches = 40
     rows = spark.range(0, 2000).select(
         F.col("id").alias("doc_id"), F.array(F.lit(0)).alias("idx"), F.array(F.lit(1.0)).alias("val"))
     bucket = F.pmod(F.xxhash64(F.lit(7), F.lit(0), F.col("doc_id")), F.lit(n_batches))
-    epoch = km.epoch_batches(rows, bucket, n_batches, os.path.join(scratch, "epoch"))
+    table = km.batch_table(rows, bucket, n_batches, os.path.join(scratch, "batches"))
     for b in (0, 17, 39):
-        got = sorted(r.doc_id for r in km.batch_rows(epoch, b).select("doc_id").collect())
+        got = sorted(r.doc_id for r in km.batch_rows(table, b).select("doc_id").collect())
         want = sorted(r.doc_id for r in rows.where(bucket == b).select("doc_id").collect())
         assert got == want and got
-    plan = km.batch_rows(epoch, 17)._jdf.queryExecution().executedPlan().toString()
+    plan = km.batch_rows(table, 17)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_group" in plan
     assert "PushedFilters: [IsNotNull(batch), EqualTo(batch,17)]" in plan

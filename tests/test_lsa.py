@@ -44,6 +44,7 @@ def test_randomized_matches_exact_on_random_matrix(spark):
     x_full = rng.normal(size=(n, dim)) * scales @ basis.T
     rows = [(i, list(range(dim)), x_full[i].tolist()) for i in range(n)]
     df = spark.createDataFrame(rows, "doc_id long, idx array<int>, val array<double>").repartition(3)
+    exact, basis = L.exact_svd(df, dim, 5, oversample=2)
     s, v = L.randomized_svd(df, dim, 5, n_iter=10, oversample=10)
     x = dense_rows(df.orderBy("doc_id").collect(), dim)
     u, sv, vt = np.linalg.svd(x, full_matrices=False)
@@ -51,6 +52,8 @@ def test_randomized_matches_exact_on_random_matrix(spark):
     assert np.abs(v.T @ v - np.eye(5)).max() < 1e-9
     cos = np.abs(np.sum(v * vt[:5].T, axis=0))
     assert cos.min() > np.cos(np.radians(1))
+    assert exact == pytest.approx(sv[:5], rel=1e-9)
+    assert np.abs(basis - L.fix_signs(vt[:5].T)).max() < 1e-7
 
 
 def test_normalized_latent_rows_have_unit_or_zero_length(spark):
@@ -58,3 +61,14 @@ def test_normalized_latent_rows_have_unit_or_zero_length(spark):
     rows = {r.doc_id: r.val for r in latent_rows(df).collect()}
     assert rows[0] == pytest.approx([0.6, 0.8])
     assert rows[1] == [0.0, 0.0]
+
+
+def test_components_beyond_the_rank_are_zero_and_orthonormal(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(60, 5)) @ rng.normal(size=(5, 20))
+    df = spark.createDataFrame([(i, list(range(20)), row.tolist()) for i, row in enumerate(x)],
+                               "doc_id long, idx array<int>, val array<double>")
+    s, v = L.exact_svd(df, 20, 9)
+    assert s == pytest.approx([*np.linalg.svd(x)[1][:5], 0, 0, 0, 0], rel=1e-6, abs=1e-9)
+    assert np.abs(v.T @ v - np.eye(9)).max() < 1e-9
+    assert np.abs(x @ v[:, 5:]).max() < 1e-6

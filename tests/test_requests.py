@@ -23,6 +23,9 @@ BODIES = [
     (10, '{"instances":[[5]]}', None, R.BAD_INSTANCE),
     (11, '[1, 2]', None, R.BAD_JSON),
     (12, '{"instances": null}', None, R.NO_INSTANCES),
+    (13, '{"instances":[["disk"]]} trailing', None, R.BAD_JSON),
+    (14, '{"instances":[["disk"]]}, {"instances":[]}', None, R.BAD_JSON),
+    (15, '{"instances":[["disk"]]}], [1', None, R.BAD_JSON),
 ]
 
 

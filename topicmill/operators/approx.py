@@ -72,9 +72,9 @@ def heavy_hitters(tokens: DataFrame, k: int = 100, capacity: int = 4000) -> Data
 
 
 def delay_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 95th and 99th percentile delivery delay per model name and day."""
+    """Median, 95th and 99th percentile delivery delay per model name and day; one row per request."""
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
     return (requests.groupBy("model_name", "day")
-            .agg(F.count_distinct("request_id").alias("n_requests"), q.alias("q"))
+            .agg(F.count("*").alias("n_requests"), q.alias("q"))
             .select("model_name", "day", "n_requests",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")))

@@ -67,19 +67,19 @@ def clean_corpus(posts: DataFrame, newsgroups: DataFrame) -> tuple[DataFrame, Da
     """Split the raw feed into the corpus and the quarantine.
 
     Re-delivered copies repeat a row exactly, so keeping one row per doc_id
-    is order independent.  Returns ``(corpus, quarantine(doc_id, reason))``.
+    is order independent.  Rows are validated first: the shuffle that removes
+    copies then carries the verdict, and texts only for jobs that use them.
+    Returns ``(corpus, quarantine(doc_id, reason))``.
     """
-    checked = validate_posts(posts.dropDuplicates(["doc_id"]), newsgroups)
+    checked = validate_posts(posts, newsgroups).dropDuplicates(["doc_id"])
     corpus = checked.where(F.col("reason").isNull()).select(*CORPUS_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("doc_id", "reason")
     return corpus, quarantine
 
 
 def union_splits(corpus: DataFrame) -> DataFrame:
-    """All train rows followed by all test rows, duplicates kept."""
-    train = corpus.where(F.col("split") == "train").select("doc_id", "split", "label")
-    test = corpus.where(F.col("split") == "test").select("doc_id", "split", "label")
-    return train.unionByName(test)
+    """The rows of both splits in one pass, cross-posted duplicates kept."""
+    return corpus.where(F.col("split").isin("train", "test")).select("doc_id", "split", "label")
 
 
 def filter_categories(corpus: DataFrame, categories: Iterable[str] | None) -> DataFrame:

@@ -9,9 +9,9 @@ the feature table (``session.cut_lineage``) before iterating.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
+import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from topicmill.functions.hashing import unit_hash
 from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_broadcast, min_distance,
                                          squared_distances)
-from topicmill.operators.corpus import first_in_hash_order
+from topicmill.operators.corpus import first_in_hash_order, hash_positions, with_hash_key
 from topicmill.session import scratch_path
 
 # Keys of the per-cluster statistics carried next to the term sums in the
@@ -33,7 +33,7 @@ _INERTIA, _COUNT, _MOVED = -1, -2, -3
 @dataclass
 class KMeansResult:
     centres: np.ndarray
-    trace: list[tuple[int, float, int]] = field(default_factory=list)
+    trace: list[tuple] = field(default_factory=list)
     n_iter: int = 0
     converged: bool = False
 
@@ -198,24 +198,24 @@ def lloyd(features: DataFrame, init: np.ndarray, max_iter: int = 100,
 
 
 def hash_walk_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np.ndarray, list[int]]:
-    """Centres taken in hash order, skipping rows at distance 0 from those taken.
+    """Centres taken in hash order, skipping vectors already taken.
 
-    Reads only the head of the hash order (a distributed top-n); the head
-    grows only when many leading rows repeat an earlier vector.
+    The head of the hash order mostly holds enough different vectors.  If repeated
+    texts fill it, the first document of every distinct vector is found on the
+    cluster instead; the driver receives a few rows per centre either way.
     """
-    m = max(8 * k, 64)
-    while True:
-        head = first_in_hash_order(features.select("doc_id", "idx", "val"), seed, m).collect()
-        dense = dense_rows(head, dim)
-        chosen: list[int] = []
-        for i in range(len(head)):
-            if all(np.sum((dense[i] - dense[j]) ** 2) > 0 for j in chosen):
-                chosen.append(i)
-                if len(chosen) == k:
-                    return dense[chosen], [int(head[i]["doc_id"]) for i in chosen]
-        if len(head) < m:
-            raise ValueError(f"fewer than {k} distinct vectors to start from")
-        m *= 4
+    rows = features.select("doc_id", "idx", "val")
+    head = first_in_hash_order(rows, seed, max(8 * k, 64)).collect()
+    taken = {(tuple(r["idx"]), tuple(r["val"])): r for r in reversed(head)}
+    if len(taken) < k:
+        first = (with_hash_key(rows, seed).groupBy("idx", "val")
+                 .agg(F.min(F.struct("hash_key", "doc_id")).alias("first")))
+        chosen = first.orderBy("first").limit(k).select("first.doc_id", "idx", "val").collect()
+    else:
+        chosen = [r for r in head if taken[tuple(r["idx"]), tuple(r["val"])] is r][:k]
+    if len(chosen) < k:
+        raise ValueError(f"fewer than {k} distinct vectors to start from")
+    return dense_rows(chosen, dim), [int(r["doc_id"]) for r in chosen]
 
 
 def kmeanspp_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np.ndarray, list[int]]:
@@ -223,7 +223,7 @@ def kmeanspp_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np
 
     One job per round.  The draw is an exponential race: the row with the
     least -ln(u) / D2, u a seeded hash of (seed, round, doc_id), wins; rows
-    with D2 = 0 never do.
+    on a chosen centre never do.
     """
     cols = ["doc_id", "idx", "val"]
     base = features.select(*cols)
@@ -236,7 +236,7 @@ def kmeanspp_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np
     for rnd in range(1, k):
         scored = min_distance(base, centres)
         key = -F.log(unit_hash(F.lit(seed), F.lit(rnd), F.col("doc_id"))) / F.col("d2")
-        row = (scored.where(F.col("d2") > 0).withColumn("key", key)
+        row = (scored.where(F.col("d2") > SAME_POINT).withColumn("key", key)
                .orderBy("key", "doc_id").limit(1).select(*cols).collect())
         if not row:
             raise ValueError(f"fewer than {k} distinct vectors to seed from")
@@ -245,101 +245,109 @@ def kmeanspp_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np
     return centres, [int(r["doc_id"]) for r in picked]
 
 
-def local_kmeanspp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ on a small in-memory sample (the mini-batch init sample)."""
-    n = x.shape[0]
-    first = int(rng.integers(n))
-    chosen = [first]
-    d2 = np.sum((x - x[first]) ** 2, axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            raise ValueError(f"fewer than {k} distinct vectors in the init sample")
-        nxt = int(rng.choice(n, p=d2 / total))
-        chosen.append(nxt)
-        d2 = np.minimum(d2, np.sum((x - x[nxt]) ** 2, axis=1))
-    return x[chosen].copy()
-
-
-# Mini-batches per directory of an epoch table: each step lists one
+# Mini-batches per directory of a batch table: each step lists one
 # ``batch_group`` directory and, inside it, reads only the row groups whose
 # ``batch`` statistics can hold its batch.
-EPOCH_GROUP_BATCHES = 16
+GROUPED_BATCHES = 16
 
 
-def epoch_batches(features: DataFrame, batch: F.Column, n_batches: int, path: str) -> DataFrame:
-    """Write one epoch's rows clustered by mini-batch and return the table.
+def batch_table(features: DataFrame, batch: F.Column, n_batches: int, path: str) -> DataFrame:
+    """Write the rows clustered by mini-batch and return the table.
 
-    Filtering the feature table by a hashed batch id would scan every row for
-    every step.  Written once per epoch - directories per group of
-    ``EPOCH_GROUP_BATCHES`` batches, rows sorted by batch inside - a step's
-    filter is answered by partition pruning and Parquet statistics, so it
-    reads about one batch.  Batch ids are uniform hashes, so the groups are
-    even.  ``path`` is overwritten by each epoch.
+    Filtering the feature table by batch would scan every row for every step.
+    Written once - directories per group of ``GROUPED_BATCHES`` batches, rows
+    sorted by batch inside - a step's filter is answered by partition pruning
+    and Parquet statistics, so it reads about one batch.
     """
     rows = features.select("doc_id", "idx", "val", batch.cast("long").alias("batch"))
-    grouped = rows.withColumn("batch_group", F.floor(F.col("batch") / F.lit(EPOCH_GROUP_BATCHES)))
-    n_groups = max(1, -(-n_batches // EPOCH_GROUP_BATCHES))
+    grouped = rows.withColumn("batch_group", F.floor(F.col("batch") / F.lit(GROUPED_BATCHES)))
+    n_groups = max(1, -(-n_batches // GROUPED_BATCHES))
     (grouped.repartition(n_groups, "batch_group").sortWithinPartitions("batch")
-     .write.mode("overwrite").partitionBy("batch_group").parquet(path))
+     .write.partitionBy("batch_group").parquet(path))
     return features.sparkSession.read.parquet(path)
 
 
-def batch_rows(epoch: DataFrame, b: int) -> DataFrame:
-    """The rows of mini-batch ``b`` of an epoch table."""
-    return epoch.where((F.col("batch_group") == b // EPOCH_GROUP_BATCHES) & (F.col("batch") == b))
+def batch_rows(table: DataFrame, b: int) -> DataFrame:
+    """The rows of mini-batch ``b`` of a batch table."""
+    return table.where((F.col("batch_group") == b // GROUPED_BATCHES) & (F.col("batch") == b))
+
+
+# Rows nearer to a centre than this (squared) lie on it and can't be drawn beside it.
+SAME_POINT = 1e-12
+# Centres that won less than this share of the rows of the largest one are drawn anew.
+STARVED_SHARE = 0.01
+# Training goes on while a pass lowers the sum of squared distances below this share.
+PROGRESS = 0.999
+
+
+def squared_distances_dense(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ y.T + (y * y).sum(axis=1), 0)
+
+
+def draw_centre(doc_ids: list[int], away: np.ndarray, seed: int, drawn_in: int, centre: int) -> int | None:
+    """Row of the sample drawn as ``centre``, in proportion to its distance to the nearest other centre.
+
+    ``away`` holds squared distances (rows x centres), infinite for centres not set yet.
+    The least -ln(u) / distance wins, u a hash of seed, pass, centre and document, so that
+    a draw can be repeated.  None if all rows lie on other centres.
+    """
+    near = np.delete(away, centre, axis=1).min(axis=1, initial=np.inf)
+    near[np.isinf(near)] = 1.0
+    digits = [hashlib.md5(f"{seed}:{drawn_in}:{centre}:{i}".encode()).hexdigest()[:13] for i in doc_ids]
+    u = (np.array([int(d, 16) for d in digits]) + 0.5) / 2 ** 52
+    race = np.where(near < SAME_POINT, np.inf, -np.log(u) / np.maximum(near, SAME_POINT))
+    best = int(np.argmin(race))
+    return best if np.isfinite(race[best]) else None
 
 
 def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int = 1000,
-              init_size: int = 1000, max_epochs: int = 100,
-              max_no_improvement: int = 10, tol: float = 1e-4) -> KMeansResult:
-    """Mini-batch k-means (Sculley 2010) with batches drawn by seeded hashing.
-
-    Init: k-means++ on the first ``init_size`` rows of the hash order.  Each
-    epoch writes its rows clustered by hash bucket (``epoch_batches``), and each
-    step assigns the rows of one bucket and moves every centre by
-    c = (v c + sum x) / (v + m), v += m, m the bucket rows it won.  Stops after
-    ``max_epochs`` passes or when the smoothed batch inertia has not improved
-    by more than the relative ``tol`` for ``max_no_improvement`` steps.  Each
-    step is one Spark job, so vanishing improvements are not worth chasing.
+              max_passes: int = 100) -> KMeansResult:
+    """Mini-batch k-means (Sculley 2010) over the corpus in its seeded hash order.
+
+    Centres are drawn as in k-means++ from the head of that order, at least three rows
+    per centre.  Each step assigns the rows of one batch and moves every centre by
+    c = (v c + sum x) / (v + m), v += m, m the rows it won.  After a pass, centres
+    that won next to nothing are drawn anew.  Training stops when a whole pass hardly
+    lowers the summed squared distances, which means the same at every corpus size.
+    ``trace`` holds (pass, batch, rows, mean squared distance, centres redrawn after it).
     """
-    n = features.count()
-    sample = first_in_hash_order(features.select("doc_id", "idx", "val"), seed, init_size).collect()
-    rng = np.random.default_rng(seed)
-    centres = local_kmeanspp(dense_rows(sample, dim), k, rng)
+    sample = first_in_hash_order(features.select("doc_id", "idx", "val"), seed, max(1000, 3 * k)).collect()
+    points, doc_ids = dense_rows(sample, dim), [int(r["doc_id"]) for r in sample]
+    centres, away = np.zeros((k, dim)), np.full((len(points), k), np.inf)
     check_centres(centres)
-    n_batches = max(1, -(-n // batch_size))
-    weights = np.zeros(k)
+
+    def draw(drawn_in: int, j: int) -> bool:
+        at = draw_centre(doc_ids, away, seed, drawn_in, j) if doc_ids else None
+        if at is not None:
+            centres[j] = points[at]
+            away[:, j] = squared_distances_dense(points, points[at:at + 1])[:, 0]
+        return at is not None
+
+    if not all(draw(0, j) for j in range(k)):
+        raise ValueError(f"fewer than {k} distinct vectors in the start sample")
+    positions = hash_positions(features, seed)
+    n_batches = -(-positions.count() // batch_size)
+    table = batch_table(features.join(positions, "doc_id"), F.floor(F.col("position") / batch_size), n_batches,
+                        scratch_path(features.sparkSession, "minibatches"))
+    weights, before = np.zeros(k), np.inf
     result = KMeansResult(centres=centres)
-    ewa = None
-    best = np.inf
-    stale = 0
-    alpha = min(1.0, batch_size * 2.0 / (n + 1))
-    step = 0
-    epoch_path = scratch_path(features.sparkSession, "minibatch-epochs")
-    for epoch in range(max_epochs):
-        order = rng.permutation(n_batches)
-        bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("doc_id")), F.lit(n_batches))
-        epoch_rows = epoch_batches(features, bucket, n_batches, epoch_path)
-        for b in order:
-            step += 1
-            sums, counts, inertia = _batch_statistics(batch_rows(epoch_rows, int(b)), centres)
-            m = counts.sum()
-            if m == 0:
-                continue
+    for pass_ in range(1, max_passes + 1):
+        total = 0.0
+        for b in range(n_batches):
+            sums, counts, inertia = _batch_statistics(batch_rows(table, b), centres)
             won = counts > 0
-            centres = centres.copy()
             centres[won] = (weights[won, None] * centres[won] + sums[won]) / (weights[won] + counts[won])[:, None]
             weights += counts
-            batch_inertia = inertia / m
-            ewa = batch_inertia if ewa is None else ewa * (1 - alpha) + batch_inertia * alpha
-            result.trace.append((step, inertia, int(m)))
-            if ewa < best * (1.0 - tol):
-                best, stale = ewa, 0
-            else:
-                stale += 1
-            if stale >= max_no_improvement:
-                result.centres, result.n_iter, result.converged = centres, step, True
-                return result
-    result.centres, result.n_iter = centres, step
+            total += inertia
+            result.trace.append((pass_, b, int(counts.sum()), inertia / counts.sum(), 0))
+        result.n_iter, result.converged = pass_, total > PROGRESS * before
+        if result.converged or pass_ == max_passes:
+            break
+        before = total
+        starved = weights < STARVED_SHARE * weights.max()
+        if starved.any():
+            away[:] = squared_distances_dense(points, centres)
+            redrawn = sum(draw(pass_, int(j)) for j in np.flatnonzero(starved))
+            weights[starved] = weights[~starved].min()
+            result.trace[-1] = (*result.trace[-1][:4], redrawn)
     return result

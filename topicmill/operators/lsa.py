@@ -4,8 +4,8 @@ Two solvers, both returning (singular values, V) with V of shape
 (n_features x r), components in decreasing singular value, each sign chosen
 so that its largest-magnitude loading is positive:
 
-* ``exact_svd``: MLlib ``RowMatrix.computeSVD`` (ARPACK on distributed
-  Gram-matrix products) - exact to solver tolerance.
+* ``exact_svd``: block Lanczos on distributed Gram-matrix products, until the
+  residuals vanish.
 * ``randomized_svd``: subspace iteration (Halko, Martinsson and Tropp
   2011).  Each power step is one pass: every partition multiplies its rows
   by the broadcast basis and returns its part of X^T X Q, and the parts are
@@ -37,19 +37,20 @@ def fix_signs(v: np.ndarray) -> np.ndarray:
     return v * signs
 
 
-def exact_svd(features: DataFrame, dim: int, r: int) -> tuple[np.ndarray, np.ndarray]:
-    """Top ``r`` singular values and right singular vectors (exact)."""
-    from pyspark.mllib.linalg import SparseVector
-    from pyspark.mllib.linalg.distributed import RowMatrix
+# Singular values below this share of the largest are rounding errors of a lower rank.
+RANK_TOLERANCE = 1e-7
 
-    if not 0 < r < dim:
-        raise ValueError(f"need 0 < r < n_features; got r={r}, n_features={dim}")
-    rows = features.select("idx", "val").rdd.map(lambda row: SparseVector(dim, row["idx"], row["val"]))
-    svd = RowMatrix(rows, numCols=dim).computeSVD(r, computeU=False, rCond=1e-12)
-    s = np.asarray(svd.s.toArray(), dtype=np.float64)
-    v = np.asarray(svd.V.toArray(), dtype=np.float64)
-    order = np.argsort(-s, kind="stable")
-    return s[order], fix_signs(v[:, order])
+
+def complete_basis(s: np.ndarray, v: np.ndarray, r: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exactly ``r`` components: those beyond the matrix's rank are 0, with orthonormal vectors."""
+    rank = int((s > RANK_TOLERANCE * s.max(initial=0)).sum())
+    v = v[:, :rank]
+    if rank < r:
+        rest = np.random.default_rng(0).standard_normal((v.shape[0], r - rank))
+        for _ in range(2):
+            rest, _ = np.linalg.qr(rest - v @ (v.T @ rest))
+        v = np.hstack([v, rest])
+    return np.concatenate([s[:rank], np.zeros(r)])[:r], v[:, :r]
 
 
 # Rows of X^T X Q per partial-sum chunk: bounds the size of every aggregated
@@ -91,6 +92,42 @@ def gram_times(features: DataFrame, q: np.ndarray) -> np.ndarray:
     return np.concatenate([np.asarray(r["s"].toArray()) for r in summed]).reshape(dim, width)
 
 
+# Largest residual of an exact component, relative to the largest eigenvalue of X^T X.
+EXACT_RESIDUAL = 1e-10
+
+
+def exact_svd(features: DataFrame, dim: int, r: int, oversample: int = 20,
+              seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Top ``r`` singular values and right singular vectors, to rounding.
+
+    Block Lanczos: each pass over the rows adds the image of the newest block to the
+    subspace searched, until the residuals of all components vanish.  The driver
+    holds the subspace, n_features numbers per direction.
+    """
+    if not 0 < r < dim:
+        raise ValueError(f"need 0 < r < n_features; got r={r}, n_features={dim}")
+    block, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dim, min(dim, r + oversample))))
+    basis = images = np.zeros((dim, 0))
+    while True:
+        image = gram_times(features, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        small = basis.T @ images
+        evals, evecs = np.linalg.eigh((small + small.T) / 2.0)
+        evals, evecs = evals[::-1][:r], evecs[:, ::-1][:, :r]
+        v = basis @ evecs
+        largest = max(evals[0], np.finfo(float).tiny)
+        residuals = np.linalg.norm(images @ evecs - v * evals, axis=0)
+        for _ in range(2):
+            image = image - basis @ (basis.T @ image)
+        directions, lengths, _ = np.linalg.svd(image, full_matrices=False)
+        # directions that hold only rounding errors lead nowhere
+        block = directions[:, lengths > 1e-12 * largest][:, :dim - basis.shape[1]]
+        if residuals.max() <= EXACT_RESIDUAL * largest or not block.shape[1]:
+            s, v = complete_basis(np.sqrt(np.maximum(evals, 0.0)), v, r)
+            return s, fix_signs(v)
+        block, _ = np.linalg.qr(block - basis @ (basis.T @ block))
+
+
 def randomized_svd(features: DataFrame, dim: int, r: int, n_iter: int = 7,
                    oversample: int = 20, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Approximate top-``r`` singular values and right singular vectors."""

@@ -37,11 +37,6 @@ def document_tokens(docs: DataFrame, words: list[str], text_col: str = "text",
     return docs.select(*keys, drop_stop_words(tokenize(F.col(text_col)), words).alias("tokens"))
 
 
-def by_document(docs: DataFrame) -> DataFrame:
-    """Hash-partition documents by doc_id before featurizing a stored table."""
-    return docs.repartition("doc_id")
-
-
 def _counts_with_empty(tokens: DataFrame, keys=DOC_KEY) -> DataFrame:
     """(keys..., term, tf); a document without tokens keeps one row with a null term."""
     exploded = tokens.select(*keys, F.explode_outer("tokens").alias("term"))

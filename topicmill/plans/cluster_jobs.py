@@ -98,10 +98,10 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str, k: int | None = None,
 
 def kmeans_minibatch(spark: SparkSession, data_dir: str, k: int | None = None,
                      seed: int = DEFAULT_SEED, batch_size: int = 1000) -> DataFrame:
-    """Mini-batch k-means (the default clustering); nearest saved centre per post."""
+    """Mini-batch k-means (the default clustering): each post's nearest final centre; repeatable."""
     cf = corpus_features(spark, data_dir, checkpoint=True)
     k = n_labels(cf.corpus) if k is None else k
-    res = km.minibatch(cf.features, k, seed, cf.dim, batch_size=batch_size, init_size=1000)
+    res = km.minibatch(cf.features, k, seed, cf.dim, batch_size=batch_size)
     return km.assign(cf.features, res.centres).select("doc_id", "cluster", "sq_distance")
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicmill.operators import kmeans as km
 from topicmill.operators.corpus import clean_corpus, encode_labels, label_index
@@ -94,11 +93,3 @@ def label_centres(cf: CorpusFeatures) -> tuple[np.ndarray, DataFrame]:
     long_c = label_centroids(cf.features, cf.labels, cf.vocab)
     k = cf.labels.select("label_id").distinct().count()
     return centres_from_long(long_c, k, cf.dim), long_c
-
-
-def with_features(df: DataFrame, features: DataFrame) -> DataFrame:
-    return df.join(features, "doc_id")
-
-
-def lit_array(values) -> F.Column:
-    return F.array(*[F.lit(v) for v in values])

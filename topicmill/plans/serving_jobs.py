@@ -62,7 +62,7 @@ def predict_text_lsa_unnormalized(spark: SparkSession, data_dir: str,
     """Latent-space scoring without re-normalizing, flagged where it changes the cluster."""
     model = _model(spark, data_dir, model_location, n_components=100)
     docs = corpus(spark, data_dir).select("doc_id", "text")
-    raw = model.score(docs, normalize=False).select("doc_id", F.col("cluster"))
+    raw = model.score(docs, normalize=False).select("doc_id", "cluster")
     unit = model.score(docs, normalize=True).select("doc_id", F.col("cluster").alias("normalized"))
     return raw.join(unit, "doc_id").select(
         "doc_id", "cluster", (F.col("cluster") != F.col("normalized")).alias("changed"))
@@ -157,13 +157,15 @@ def answer_requests_routed(spark: SparkSession, data_dir: str, root: str | None
     parts = []
     for dep in sorted(served, key=lambda d: d["deployment_id"]):
         run_row = runs.get(dep["run_id"])
+        mine = routed.where(F.col("deployment_id") == dep["deployment_id"])
         if run_row is None:
+            parts.append(mine.select("request_id", F.lit(None).cast("array<int>").alias("predictions"),
+                                     F.lit("the deployment's training run is unknown").alias("error"), "deployment_id"))
             continue
         location = os.path.join(root, str(dep["run_id"]))
         if dep["run_id"] not in cache:
             train_run(spark, data_dir, run_row, root, cache.setdefault("features", {}))
             cache[dep["run_id"]] = model_store.load_model(spark, location)
-        mine = routed.where(F.col("deployment_id") == dep["deployment_id"])
         parts.append(S.answer_text_requests(mine, cache[dep["run_id"]])
                      .withColumn("deployment_id", F.lit(dep["deployment_id"]).cast("long")))
     unserved = routed.where(F.col("deployment_id").isNull() | F.col("predictor_only")).select(

@@ -3,7 +3,8 @@
 A run writes, under its location: the model (``predictor/`` and
 ``featurizer/`` parts), ``assignments/`` (doc_id, label, cluster),
 ``scorecard/`` (the logged quality figures), ``top_terms/`` and
-``smoke/`` (the prediction for a fixed smoke-test document).
+``smoke/`` (the prediction for a fixed smoke-test document); mini-batch runs
+also write ``progress/``.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class TrainedRun:
     features: CorpusFeatures   # term space
     space: CorpusFeatures      # the space clustered in (term or latent)
     explained_variance_pct: int | None
+    progress: list[tuple]      # of mini-batches, see PROGRESS_SCHEMA
 
 
 def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = None,
@@ -51,6 +53,7 @@ def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = N
     k = n_labels(cf.corpus) if k is None else int(k)
     v = s = None
     pct = None
+    progress = []
     space = cf
     if n_components and n_components > 0:
         s, v = L.randomized_svd(cf.features, cf.dim, int(n_components), seed=int(seed) % (2 ** 32))
@@ -59,7 +62,8 @@ def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = N
     if fixed_start:
         centres = fixed_start_kmeans(space, k, iterations, seed).centres
     elif minibatch:
-        centres = km.minibatch(space.features, k, int(seed), space.dim).centres
+        fitted = km.minibatch(space.features, k, int(seed), space.dim)
+        centres, progress = fitted.centres, fitted.trace
     else:
         init, _ = km.kmeanspp_start(space.features, k, int(seed), space.dim)
         centres = km.lloyd(space.features, init, max_iter=100).centres
@@ -69,7 +73,18 @@ def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = N
     model = TopicModel(featurizer=cf.fitted.model, centres=centres, projection=v,
                        singular_values=s, top_terms=terms)
     return TrainedRun(model=model, assignment=assignment, features=cf, space=space,
-                      explained_variance_pct=pct)
+                      explained_variance_pct=pct, progress=progress)
+
+
+PROGRESS_SCHEMA = "pass int, batch int, n_docs long, mean_sq_distance double, n_redrawn int"
+
+
+def write_progress(spark: SparkSession, run: TrainedRun, location: str) -> DataFrame:
+    """Save how each mini-batch fitted beside the run's model."""
+    path = os.path.join(location, "progress")
+    spark.createDataFrame([(p, b, n, float(d), r) for p, b, n, d, r in run.progress], PROGRESS_SCHEMA) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_run(run: TrainedRun, location: str) -> DataFrame:
@@ -89,6 +104,8 @@ def write_run(run: TrainedRun, location: str) -> DataFrame:
     smoke = spark.createDataFrame([(0, SMOKE_DOCUMENT)], "doc_id long, text string")
     run.model.score(smoke).select(F.lit(SMOKE_DOCUMENT).alias("text"), "cluster") \
         .write.mode("overwrite").parquet(os.path.join(location, "smoke"))
+    if run.progress:
+        write_progress(spark, run, location)
     return spark.read.parquet(os.path.join(location, "assignments"))
 
 
@@ -99,6 +116,14 @@ def train_topic_model(spark: SparkSession, data_dir: str, location: str | None =
     return write_run(run, location)
 
 
+def kmeans_minibatch_progress(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How well each mini-batch of the default run fitted, saved beside its model."""
+    location = location or scratch_path(spark, "model-progress")
+    run = train(corpus_features(spark, data_dir, checkpoint=True), minibatch=True, seed=42)
+    model_store.save_model(spark, run.model, location)
+    return write_progress(spark, run, location)
+
+
 def train_topic_model_lsa(spark: SparkSession, data_dir: str, location: str | None = None,
                           n_components: int = 100) -> DataFrame:
     """LSA run: 100 latent dimensions, unit rows, full Lloyd from k-means++."""
