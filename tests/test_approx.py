@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from topicmill.operators.approx import heavy_hitters
 from topicmill.plans import feature_jobs
 from topicmill.plans.common import corpus, english_stop_words
 from topicmill.operators.tfidf import document_tokens
@@ -25,23 +26,16 @@ def test_distinct_terms_per_group_within_bound(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_heavy_hitters_undercount_within_bound(spark, request, which):
-    from topicmill.operators.approx import heavy_hitters
+@pytest.mark.parametrize("tracked", [150, 10_000])
+def test_heavy_hitters_within_bound(spark, request, which, tracked):
     data_dir = request.getfixturevalue(which)
-    docs = corpus(spark, data_dir)
-    tokens = document_tokens(docs, english_stop_words(spark, data_dir)).repartition(4)
-    capacity = 50
-    got = heavy_hitters(tokens, k=20, capacity=capacity).collect()
-    exploded = tokens.select(F.explode("tokens").alias("term"))
-    n = exploded.count()
-    exact = {r.term: r.n for r in exploded.groupBy("term").agg(F.count("*").alias("n")).collect()}
-    assert got
-    for r in got:
-        assert 0 < r.est_cf <= exact[r.term]
-        assert exact[r.term] - r.est_cf <= n / (capacity + 1)
-    # every term above the bound is reported when it ranks in the top k
+    tokens = document_tokens(corpus(spark, data_dir), english_stop_words(spark, data_dir)).repartition(4)
+    got = heavy_hitters(tokens, k=20, tracked=tracked).collect()
+    exact = {r.term: r.n for r in tokens.select(F.explode("tokens").alias("term"))
+             .groupBy("term").agg(F.count("*").alias("n")).collect()}
+    bound = 2.7 / tracked * sum(exact.values())
+    assert 0 < len(got) <= 20
+    assert all(abs(exact[r.term] - r.est_cf) <= bound for r in got)
+    # every term clearly above the 20th is reported
     floor = sorted(exact.values(), reverse=True)[min(len(exact), 20) - 1]
-    reported = {r.term for r in got}
-    for term, c in exact.items():
-        if c > floor + 2 * n / (capacity + 1):
-            assert term in reported
+    assert {term for term, n in exact.items() if n > floor + 2 * bound} <= {r.term for r in got}

@@ -3,7 +3,9 @@ import re
 
 import pytest
 
-from topicmill.plans import corpus_jobs, serving_jobs
+from topicmill.plans import corpus_jobs, serving_jobs, training
+from topicmill.plans.common import corpus
+from topicmill.sources import model_store
 from topicmill.sources.corpus_files import read_corpus_folders
 
 
@@ -32,3 +34,21 @@ def test_requests_of_a_deployment_without_its_run_get_an_error(spark, small_dir,
     assert sorted(r.request_id for r in rows) == sorted(r.request_id for r in asked.collect())
     assert all(r.predictions is None and r.error for r in rows)
     assert any(r.deployment_id is not None for r in rows)
+
+
+def test_merging_a_delivery_again_adds_nothing(spark, scratch):
+    table = os.path.join(scratch, "table")
+    for number, rows in enumerate([[(1, "old"), (2, "old")], [(2, "new"), (3, "new")], [(3, "late"), (1, "late")]]):
+        corpus_jobs.merge_delivery(spark.createDataFrame(rows, "doc_id long, text string"), table, number, "doc_id")
+    got = spark.read.parquet(table)
+    assert sorted(map(tuple, got.collect())) == [(1, "old", 0), (2, "old", 0), (3, "new", 1)]
+
+
+def test_scoring_without_scaling_flags_changed_clusters(spark, small_dir, scratch):
+    training.reproducible_model(spark, small_dir, location=scratch, n_components=10)
+    model = model_store.load_model(spark, scratch)
+    docs = corpus(spark, small_dir).select("doc_id", "text")
+    plain, unit = ({r.doc_id: r.cluster for r in model.score(docs, normalize=n).collect()} for n in (False, True))
+    got = serving_jobs.predict_text_lsa_unnormalized(spark, small_dir, scratch).collect()
+    assert {r.doc_id: r.cluster for r in got} == plain
+    assert all(r.changed == (plain[r.doc_id] != unit[r.doc_id]) for r in got)

@@ -48,26 +48,17 @@ def squared_distances(rows: np.ndarray, flat_idx: np.ndarray, flat_val: np.ndarr
     return out
 
 
-def assign_nearest(df: DataFrame, centres: np.ndarray, prev_centres: np.ndarray | None = None,
-                   idx_col: str = "idx", val_col: str = "val") -> DataFrame:
-    """Append ``cluster int`` and ``sq_distance double`` (nearest centre, ties low).
-
-    With ``prev_centres`` also append ``prev_cluster int``, the nearest of the
-    previous centres, so a k-means pass can count moved rows without a join.
-    """
+def assign_nearest(df: DataFrame, centres: np.ndarray, idx_col: str = "idx", val_col: str = "val") -> DataFrame:
+    """Append ``cluster int`` and ``sq_distance double`` (nearest centre, ties low)."""
     sc = df.sparkSession.sparkContext
-    bc = sc.broadcast((np.ascontiguousarray(centres, dtype=np.float64),
-                       None if prev_centres is None else np.ascontiguousarray(prev_centres, dtype=np.float64)))
+    bc = sc.broadcast(np.ascontiguousarray(centres, dtype=np.float64))
     fields = list(df.schema.fields) + [T.StructField("cluster", T.IntegerType()),
                                         T.StructField("sq_distance", T.DoubleType())]
-    if prev_centres is not None:
-        fields.append(T.StructField("prev_cluster", T.IntegerType()))
     schema = T.StructType(fields)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur, prev = bc.value
+        cur = bc.value
         cur_norms = np.einsum("ij,ij->i", cur, cur)
-        prev_norms = None if prev is None else np.einsum("ij,ij->i", prev, prev)
         for batch in batches:
             n = batch.num_rows
             rows, flat_idx, flat_val = _flatten(batch, idx_col, val_col)
@@ -77,10 +68,6 @@ def assign_nearest(df: DataFrame, centres: np.ndarray, prev_centres: np.ndarray
                 pa.array(best.astype(np.int32), pa.int32()),
                 pa.array(d[np.arange(n), best] if n else np.zeros(0), pa.float64()),
             ]
-            if prev is not None:
-                dp = squared_distances(rows, flat_idx, flat_val, n, prev, prev_norms)
-                pbest = np.argmin(dp, axis=1) if n else np.zeros(0, dtype=np.int64)
-                cols.append(pa.array(pbest.astype(np.int32), pa.int32()))
             yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
 
     return df.mapInArrow(kernel, schema)

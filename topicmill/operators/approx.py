@@ -7,10 +7,6 @@ more than any other.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,43 +28,15 @@ def distinct_terms_per_group(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("term", rsd).alias("n_terms"))
 
 
-def _misra_gries(counts: Counter, capacity: int) -> Counter:
-    """Keep at most ``capacity`` counters, each lowered by the (capacity+1)-th count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({t: c - cut for t, c in counts.items() if c > cut})
-
+def heavy_hitters(tokens: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` terms with the highest estimated counts: (term, est_cf).
 
-def heavy_hitters(tokens: DataFrame, k: int = 100, capacity: int = 4000) -> DataFrame:
-    """Frequent terms with estimated counts, from mergeable Misra-Gries summaries.
-
-    Each partition keeps at most ``capacity`` counters; summaries are summed by
-    term and reduced again.  Every estimate undercounts by at most
-    N / (capacity + 1), N the number of tokens.  Returns the ``k`` terms of
-    highest estimate: (term, est_cf).
+    Each partition keeps a frequent-items sketch that tracks at least ``tracked`` terms.  An
+    estimate is off by at most 2.7 / ``tracked`` of all tokens.
     """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for pdf in batches:
-            for toks in pdf["tokens"]:
-                if toks is not None and len(toks):
-                    counts.update(toks)
-            if len(counts) > 4 * capacity:
-                counts = _misra_gries(counts, capacity)
-        counts = _misra_gries(counts, capacity)
-        yield pd.DataFrame({"term": list(counts.keys()), "c": list(counts.values())}, columns=["term", "c"])
-
-    partial = tokens.select("tokens").mapInPandas(summarize, "term string, c long")
-    merged = partial.groupBy("term").agg(F.sum("c").alias("c"))
-    # Merging keeps the guarantee when the summed summary is reduced to
-    # ``capacity`` counters again: subtract the (capacity+1)-th largest sum.
-    ranked = merged.orderBy(F.desc("c"), "term").limit(capacity + 1).cache()
-    rows = ranked.orderBy(F.desc("c"), "term").collect()
-    cut = rows[capacity]["c"] if len(rows) > capacity else 0
-    top = ranked.withColumn("est_cf", (F.col("c") - F.lit(cut)).cast("long")) \
-        .where(F.col("est_cf") > 0).orderBy(F.desc("est_cf"), "term").limit(k)
-    return top.select("term", "est_cf")
+    terms = tokens.select(F.explode("tokens").alias("term"))
+    top = F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})")
+    return terms.agg(top.alias("top")).select(F.inline("top").alias("term", "est_cf"))
 
 
 def delay_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,8 +1,8 @@
 """k-means on packed feature rows: starts, Lloyd iterations and mini-batches.
 
 Each pass over the data is one Spark job: the Arrow kernel assigns every row
-to its nearest centre, and a single aggregation returns per-cluster sums,
-counts, inertia and moved rows.  Only k x dim numbers come back to the
+to its nearest centre and returns only its partition's per-cluster sums,
+counts, inertia and moved rows, which one aggregation adds up.  Only k x dim numbers come back to the
 driver, where the centres are updated.  Callers should cut the lineage of
 the feature table (``session.cut_lineage``) before iterating.
 """
@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from topicmill.functions.hashing import unit_hash
 from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_broadcast, min_distance,
@@ -25,11 +25,6 @@ from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_b
 from topicmill.operators.corpus import first_in_hash_order, hash_positions, with_hash_key
 from topicmill.session import scratch_path
 
-# Keys of the per-cluster statistics carried next to the term sums in the
-# single aggregation of a pass (term indexes are never negative).
-_INERTIA, _COUNT, _MOVED = -1, -2, -3
-
-
 @dataclass
 class KMeansResult:
     centres: np.ndarray
@@ -97,72 +92,51 @@ def assign_by_join(features: DataFrame, centres: np.ndarray) -> DataFrame:
                                      F.col("b.sq").alias("sq_distance")), "doc_id")
 
 
-def _pass_statistics(assigned: DataFrame, k: int, dim: int, moved: F.Column):
-    """Per-cluster term sums, counts, inertia and moved rows of one pass."""
-    stats = F.array(
-        F.struct(F.lit(_INERTIA).alias("i"), F.col("sq_distance").alias("v")),
-        F.struct(F.lit(_COUNT).alias("i"), F.lit(1.0).alias("v")),
-        F.struct(F.lit(_MOVED).alias("i"), moved.cast("double").alias("v")),
-    )
-    terms = F.zip_with("idx", "val", lambda i, v: F.struct(i.alias("i"), v.alias("v")))
-    entries = assigned.select("cluster", F.explode(F.concat(terms, stats)).alias("e"))
-    summed = (entries.groupBy("cluster", F.col("e.i").alias("i"))
-              .agg(F.sum("e.v").alias("s")).toArrow())
-    cl = summed.column("cluster").to_numpy()
-    ii = summed.column("i").to_numpy()
-    ss = summed.column("s").to_numpy()
-    sums = np.zeros((k, dim))
-    counts = np.zeros(k)
-    term = ii >= 0
-    sums[cl[term], ii[term]] = ss[term]
-    counts[cl[ii == _COUNT]] = ss[ii == _COUNT]
-    inertia = float(ss[ii == _INERTIA].sum())
-    n_moved = int(round(ss[ii == _MOVED].sum()))
-    return sums, counts, inertia, n_moved
-
-
-def _batch_statistics(batch: DataFrame, centres: np.ndarray):
-    """Per-cluster sums, counts and inertia of one mini-batch, reduced in the kernel.
-
-    A mini-batch holds at most ``batch_size`` rows, so each partition's
-    partial sums are small; they are combined on the driver instead of
-    through a shuffle, making a step a single-stage job.
-    """
-    k, dim = centres.shape
-    bc = batch.sparkSession.sparkContext.broadcast(np.ascontiguousarray(centres))
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("s", T.DoubleType())])
-    width = dim + 2
+def _partial_statistics(features: DataFrame, sent: Broadcast, k: int, width: int) -> DataFrame:
+    """``(key, s)``: what each partition's rows add to the statistics of a pass.
 
+    ``sent`` holds the centres and the previous ones or None.  A cluster has ``width``
+    keys in a row: squared distances, rows, rows that were nearest to another
+    of the previous centres, and its sum per term.
+    """
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur = bc.value
+        cur, prev = sent.value
         norms = np.einsum("ij,ij->i", cur, cur)
-        keys_all, vals_all = [], []
-        for b in batches:
-            n = b.num_rows
+        prev_norms = None if prev is None else np.einsum("ij,ij->i", prev, prev)
+        total = np.zeros(k * width)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            rows, flat_idx, flat_val = _flatten(b, "idx", "val")
-            d = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
-            best = np.argmin(d, axis=1)
-            keys_all.append(best[rows] * width + flat_idx + 2)
-            vals_all.append(flat_val)
-            keys_all.append(best * width)
-            vals_all.append(d[np.arange(n), best])
-            keys_all.append(best * width + 1)
-            vals_all.append(np.ones(n))
-        if keys_all:
-            keys = np.concatenate(keys_all)
-            vals = np.concatenate(vals_all)
-            uniq, inv = np.unique(keys, return_inverse=True)
-            sums = np.bincount(inv, weights=vals)
-            yield pa.RecordBatch.from_arrays([pa.array(uniq, pa.int64()), pa.array(sums, pa.float64())],
-                                             names=["key", "s"])
-
-    t = batch.select("idx", "val").mapInArrow(kernel, schema).toArrow()
-    bc.unpersist()
-    total = np.bincount(t.column("key").to_numpy(), weights=t.column("s").to_numpy(),
-                        minlength=k * width).reshape(k, width)
-    return total[:, 2:], total[:, 1], float(total[:, 0].sum())
+            rows, flat_idx, flat_val = _flatten(batch, "idx", "val")
+            away = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
+            best = np.argmin(away, axis=1)
+            moved = np.ones(n) if prev is None else (
+                best != np.argmin(squared_distances(rows, flat_idx, flat_val, n, prev, prev_norms), axis=1))
+            first = best * width
+            total += np.bincount(
+                np.concatenate((first, first + 1, first + 2, first[rows] + 3 + flat_idx)),
+                np.concatenate((away[np.arange(n), best], np.ones(n), moved, flat_val)), k * width)
+        keys = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(total[keys])], ["key", "s"])
+
+    return features.select("idx", "val").mapInArrow(kernel, "key long, s double")
+
+
+def pass_statistics(features: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None,
+                    one_stage: bool = False) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Per-cluster term sums and counts, inertia and moved rows of one pass.
+
+    Rows are reduced where they are assigned; partitions are then summed by key.
+    ``one_stage`` leaves that to the driver: quicker for a few small partitions.
+    """
+    k, width = centres.shape[0], centres.shape[1] + 3
+    sent = features.sparkSession.sparkContext.broadcast((np.ascontiguousarray(centres), previous))
+    partial = _partial_statistics(features, sent, k, width)
+    table = (partial if one_stage else partial.groupBy("key").agg(F.sum("s").alias("s"))).toArrow()
+    sent.unpersist()
+    total = np.bincount(table["key"].to_numpy(), table["s"].to_numpy(), k * width).reshape(k, width)
+    return total[:, 3:], total[:, 1], float(total[:, 0].sum()), int(round(total[:, 2].sum()))
 
 
 def lloyd(features: DataFrame, init: np.ndarray, max_iter: int = 100,
@@ -176,14 +150,11 @@ def lloyd(features: DataFrame, init: np.ndarray, max_iter: int = 100,
     """
     centres = np.array(init, dtype=np.float64)
     check_centres(centres)
-    k, dim = centres.shape
     prev = None
     result = KMeansResult(centres=centres)
     limit = fixed_iterations if fixed_iterations is not None else max_iter
     for it in range(1, limit + 1):
-        assigned = assign_nearest(features, centres, prev_centres=prev)
-        moved = F.lit(True) if prev is None else (F.col("prev_cluster") != F.col("cluster"))
-        sums, counts, inertia, n_moved = _pass_statistics(assigned, k, dim, moved)
+        sums, counts, inertia, n_moved = pass_statistics(features, centres, prev)
         result.trace.append((it, inertia, n_moved))
         new = centres.copy()
         filled = counts > 0
@@ -334,7 +305,7 @@ def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int
     for pass_ in range(1, max_passes + 1):
         total = 0.0
         for b in range(n_batches):
-            sums, counts, inertia = _batch_statistics(batch_rows(table, b), centres)
+            sums, counts, inertia, _ = pass_statistics(batch_rows(table, b), centres, one_stage=True)
             won = counts > 0
             centres[won] = (weights[won, None] * centres[won] + sums[won]) / (weights[won] + counts[won])[:, None]
             weights += counts

@@ -215,10 +215,11 @@ SILHOUETTE_SAMPLE = 1000
 def silhouette_points(cf: CorpusFeatures, assignment: DataFrame, sample_size: int | None,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Feature rows with clusters; the first ``sample_size`` in hash order if given."""
-    rows = cf.features.join(assignment.select("doc_id", "cluster"), "doc_id")
-    if sample_size is None:
-        return rows
-    return first_in_hash_order(rows, seed, sample_size).drop("hash_key")
+    clusters = assignment.select("doc_id", "cluster")
+    if sample_size is not None:
+        # the ids are drawn first, so that no other feature row is moved
+        clusters = clusters.join(first_in_hash_order(cf.features.select("doc_id"), seed, sample_size).select("doc_id"), "doc_id")
+    return cf.features.join(clusters, "doc_id")
 
 
 def silhouette_sample(spark: SparkSession, data_dir: str, sample_size: int = SILHOUETTE_SAMPLE) -> DataFrame:
@@ -234,12 +235,15 @@ def silhouette_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard(cf: CorpusFeatures, assignment: DataFrame, points_dim: int | None = None,
               points: DataFrame | None = None) -> DataFrame:
     """The five logged quality figures plus sizes, in one row."""
-    part = partition_table(cf, assignment)
+    assignment = assignment.persist()
+    part = partition_table(cf, assignment).persist()
     s = M.label_scores(part).first()
     sizes = part.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("nl"),
                      F.count_distinct("cluster").alias("nc")).first()
     pts = points if points is not None else silhouette_points(cf, assignment, SILHOUETTE_SAMPLE)
     sil = M.silhouette(pts, points_dim or cf.dim).first()["silhouette"]
+    part.unpersist()
+    assignment.unpersist()
     spark = cf.corpus.sparkSession
     return spark.createDataFrame(
         [(int(sizes["n"]), int(sizes["nl"]), int(sizes["nc"]), float(s["homogeneity"]),

@@ -31,7 +31,7 @@ def ingest_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def write_checked(posts: DataFrame, newsgroups: DataFrame, path: str) -> DataFrame:
     """Write one delivery, validated and de-duplicated, as a status-partitioned table."""
     checked = C.validate_posts(posts.dropDuplicates(["doc_id"]), newsgroups)
-    C.with_status(checked).write.mode("overwrite").partitionBy("status").parquet(path)
+    C.with_status(checked).write.partitionBy("status").parquet(path)
     return posts.sparkSession.read.parquet(path)
 
 
@@ -77,33 +77,25 @@ def upsert_posts(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-01 0
 
     Each delivery is validated in one pass into a status-partitioned table
     (``checked_initial/``, ``checked_delivery/``; failures under
-    ``status=quarantine``), and the second is merged by doc_id: new ids are inserted,
-    present ones left unchanged.  Merging the same delivery twice is a no-op.
+    ``status=quarantine``) and merged by doc_id into ``corpus/``.
     """
     table_dir = table_dir or scratch_path(spark, "upsert-posts")
     posts = read_table(spark, data_dir, "posts")
     groups = read_table(spark, data_dir, "newsgroups")
     ts = F.to_timestamp(F.lit(cutoff))
-    first = write_checked(posts.where(F.col("ingested_at") < ts), groups,
-                          os.path.join(table_dir, "checked_initial"))
-    v1 = os.path.join(table_dir, "corpus_v1")
-    C.corpus_part(first).write.mode("overwrite").parquet(v1)
-    delivery = C.corpus_part(write_checked(posts.where(F.col("ingested_at") >= ts), groups,
-                                           os.path.join(table_dir, "checked_delivery")))
-    merged = merge_by_key(spark.read.parquet(v1), delivery, "doc_id")
-    v2 = os.path.join(table_dir, "corpus_v2")
-    merged.write.mode("overwrite").parquet(v2)
-    again = merge_by_key(spark.read.parquet(v2), delivery, "doc_id")
-    v3 = os.path.join(table_dir, "corpus_v3")
-    again.write.mode("overwrite").parquet(v3)
-    return spark.read.parquet(v3)
-
-
-def merge_by_key(existing: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """Insert rows of ``delivery`` whose key is absent from ``existing``.
-
-    An anti join keeps the merge idempotent; the existing table is never
-    rewritten in place (each version is a new table).
+    table = os.path.join(table_dir, "corpus")
+    for number, (name, rows) in enumerate([("initial", F.col("ingested_at") < ts), ("delivery", F.col("ingested_at") >= ts)]):
+        checked = write_checked(posts.where(rows), groups, os.path.join(table_dir, f"checked_{name}"))
+        merge_delivery(C.corpus_part(checked), table, number, "doc_id")
+    return spark.read.parquet(table).drop("delivery")
+
+
+def merge_delivery(rows: DataFrame, table: str, number: int, key: str) -> None:
+    """Add the rows whose key is new to a table that keeps each delivery in a folder of its own.
+
+    Only new rows are written, however large the table is; rows already there stay as they
+    are, so merging a delivery again adds nothing.  Deliveries count from 0.
     """
-    fresh = delivery.join(existing.select(key), key, "left_anti")
-    return existing.unionByName(fresh.select(*existing.columns))
+    if number:
+        rows = rows.join(rows.sparkSession.read.parquet(table).select(key), key, "left_anti").select(rows.columns)
+    rows.write.parquet(os.path.join(table, f"delivery={number}"))

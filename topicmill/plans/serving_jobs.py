@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import requests as R
 from topicmill.functions.text import cluster_name
+from topicmill.functions.vectors import assign_nearest
 from topicmill.operators import serving as S
 from topicmill.operators.approx import delay_quantiles
 from topicmill.operators.metrics import cluster_purity
-from topicmill.operators.model import TopicModel
+from topicmill.operators.model import TopicModel, unit_rows
 from topicmill.plans.common import corpus
-from topicmill.plans.corpus_jobs import merge_by_key
+from topicmill.plans.corpus_jobs import merge_delivery
 from topicmill.plans.training import reproducible_model, train_run
 from topicmill.session import scratch_path, small_side
 from topicmill.sources import model_store
@@ -39,7 +40,7 @@ def _model(spark, data_dir, location=None, n_components=None) -> TopicModel:
 
 def _write(df: DataFrame, spark: SparkSession, purpose: str, out: str | None) -> DataFrame:
     out = out or scratch_path(spark, purpose)
-    df.write.mode("overwrite").parquet(out)
+    df.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -61,11 +62,11 @@ def predict_text_lsa_unnormalized(spark: SparkSession, data_dir: str,
                                   model_location: str | None = None) -> DataFrame:
     """Latent-space scoring without re-normalizing, flagged where it changes the cluster."""
     model = _model(spark, data_dir, model_location, n_components=100)
-    docs = corpus(spark, data_dir).select("doc_id", "text")
-    raw = model.score(docs, normalize=False).select("doc_id", "cluster")
-    unit = model.score(docs, normalize=True).select("doc_id", F.col("cluster").alias("normalized"))
-    return raw.join(unit, "doc_id").select(
-        "doc_id", "cluster", (F.col("cluster") != F.col("normalized")).alias("changed"))
+    latent = model.features(corpus(spark, data_dir).select("doc_id", "text"), normalize=False)
+    raw = assign_nearest(latent, model.centres).select(
+        "doc_id", "idx", unit_rows("val").alias("val"), F.col("cluster").alias("unscaled"))
+    return assign_nearest(raw, model.centres).select(
+        "doc_id", F.col("unscaled").alias("cluster"), (F.col("unscaled") != F.col("cluster")).alias("changed"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -99,13 +100,9 @@ def upsert_post_assignments(spark: SparkSession, data_dir: str, cutoff: str = "2
     model = _model(spark, data_dir, model_location)
     docs = corpus(spark, data_dir)
     ts = F.to_timestamp(F.lit(cutoff))
-    v1 = os.path.join(table_dir, "v1")
-    model.score(docs.where(F.col("ingested_at") < ts)).select("doc_id", "cluster") \
-        .write.mode("overwrite").parquet(v1)
-    fresh = model.score(docs.where(F.col("ingested_at") >= ts)).select("doc_id", "cluster")
-    v2 = os.path.join(table_dir, "v2")
-    merge_by_key(spark.read.parquet(v1), fresh, "doc_id").write.mode("overwrite").parquet(v2)
-    return spark.read.parquet(v2)
+    for number, rows in enumerate([F.col("ingested_at") < ts, F.col("ingested_at") >= ts]):
+        merge_delivery(model.score(docs.where(rows)).select("doc_id", "cluster"), table_dir, number, "doc_id")
+    return spark.read.parquet(table_dir).drop("delivery")
 
 
 def _requests(spark, data_dir):

@@ -83,7 +83,7 @@ def write_progress(spark: SparkSession, run: TrainedRun, location: str) -> DataF
     """Save how each mini-batch fitted beside the run's model."""
     path = os.path.join(location, "progress")
     spark.createDataFrame([(p, b, n, float(d), r) for p, b, n, d, r in run.progress], PROGRESS_SCHEMA) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -92,18 +92,18 @@ def write_run(run: TrainedRun, location: str) -> DataFrame:
     spark = run.features.corpus.sparkSession
     model_store.save_model(spark, run.model, location)
     labelled = run.features.corpus.select("doc_id", "label").join(run.assignment, "doc_id")
-    labelled.select("doc_id", "label", "cluster").write.mode("overwrite").parquet(
+    labelled.select("doc_id", "label", "cluster").write.parquet(
         os.path.join(location, "assignments"))
     points = silhouette_points(run.space, run.assignment, 1000)
     scorecard(run.features, run.assignment, run.space.dim, points).withColumn(
         "explained_variance_pct", F.lit(run.explained_variance_pct).cast("int")) \
-        .write.mode("overwrite").parquet(os.path.join(location, "scorecard"))
+        .write.parquet(os.path.join(location, "scorecard"))
     spark.createDataFrame([(i, f"Cluster {i:02d}", t) for i, t in enumerate(run.model.top_terms)],
                           "cluster int, name string, top_terms string") \
-        .write.mode("overwrite").parquet(os.path.join(location, "top_terms"))
+        .write.parquet(os.path.join(location, "top_terms"))
     smoke = spark.createDataFrame([(0, SMOKE_DOCUMENT)], "doc_id long, text string")
     run.model.score(smoke).select(F.lit(SMOKE_DOCUMENT).alias("text"), "cluster") \
-        .write.mode("overwrite").parquet(os.path.join(location, "smoke"))
+        .write.parquet(os.path.join(location, "smoke"))
     if run.progress:
         write_progress(spark, run, location)
     return spark.read.parquet(os.path.join(location, "assignments"))

@@ -30,10 +30,10 @@ def save_predictor(spark: SparkSession, centres: np.ndarray, location: str,
     path = os.path.join(location, "predictor")
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(np.asarray(centres, dtype=np.float64))]
     spark.createDataFrame(rows, "cluster int, center array<double>") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "centres"))
+        .coalesce(1).write.parquet(os.path.join(path, "centres"))
     described = [] if top_terms is None else [(i, f"Cluster {i:02d}", t) for i, t in enumerate(top_terms)]
     spark.createDataFrame(described, "cluster int, name string, top_terms string") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "descriptions"))
+        .coalesce(1).write.parquet(os.path.join(path, "descriptions"))
     return path
 
 
@@ -42,18 +42,18 @@ def save_featurizer(spark: SparkSession, featurizer: TfidfModel, location: str,
                     singular_values: np.ndarray | None = None) -> str:
     path = os.path.join(location, "featurizer")
     featurizer.vocab.select("term", "term_idx", "df", "cf", "idf") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        .coalesce(1).write.parquet(os.path.join(path, "vocabulary"))
     spark.createDataFrame([(w,) for w in featurizer.stop_words], "term string") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "stop_words"))
+        .coalesce(1).write.parquet(os.path.join(path, "stop_words"))
     r = 0 if projection is None else int(projection.shape[1])
     spark.createDataFrame([(int(featurizer.n_docs), int(featurizer.n_features), r)],
                           "n_docs long, n_features int, n_components int") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "meta"))
+        .coalesce(1).write.parquet(os.path.join(path, "meta"))
     if projection is not None:
         sv = np.zeros(r) if singular_values is None else singular_values
         rows = [(c, float(sv[c]), [float(x) for x in projection[:, c]]) for c in range(r)]
         spark.createDataFrame(rows, "component int, singular_value double, loadings array<double>") \
-            .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "projection"))
+            .coalesce(1).write.parquet(os.path.join(path, "projection"))
     return path
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from topicmill.functions.timeparts import utc_hour_start
 from topicmill.operators import serving as S
 from topicmill.operators.model import TopicModel
 from topicmill.sources.tables import REQUESTS_SCHEMA
-from topicmill.streaming.common import batch_folder, read_stream, run_available
+from topicmill.streaming.common import read_stream, run_batches, save_batch, saved_batches, version_before
 
 
 def _requests(spark, source_dir, name, max_files):
@@ -33,32 +32,13 @@ def answer_requests_stream(spark: SparkSession, source_dir: str, model: TopicMod
     answers_dir = os.path.join(out_dir, "answers")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        S.answer_text_requests(batch, model).write.mode("overwrite").parquet(
-            batch_folder(answers_dir, batch_id))
+        save_batch(S.answer_text_requests(batch, model), answers_dir, batch_id)
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    run_available(q)
-    return read_versions(spark, answers_dir).drop("batch_id")
-
-
-def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """A folder of batch_id=N outputs as one table with a batch_id column."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
-def version_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest version written by a batch before ``batch_id``, if any."""
-    table = read_versions(spark, root)
-    if table is None:
-        return None
-    latest = table.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return table.where(F.col("batch_id") == latest).drop("batch_id")
+    run_batches(stream, write_batch, checkpoint_dir)
+    answers = saved_batches(spark, answers_dir)
+    if answers is None:
+        return spark.createDataFrame([], "request_id long, predictions array<int>, error string")
+    return answers.drop("batch_id")
 
 
 def predictions_per_hour_stream(spark: SparkSession, source_dir: str, model: TopicModel, out_dir: str,
@@ -82,12 +62,9 @@ def predictions_per_hour_stream(spark: SparkSession, source_dir: str, model: Top
         if prev is not None:
             counts = (prev.unionByName(counts).groupBy("window_start", "cluster")
                       .agg(F.sum("n_predictions").alias("n_predictions")))
-        counts.select("window_start", "cluster", F.col("n_predictions").cast("long")) \
-            .write.mode("overwrite").parquet(batch_folder(totals_dir, batch_id))
+        save_batch(counts.select("window_start", "cluster", F.col("n_predictions").cast("long")), totals_dir, batch_id)
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    run_available(q)
+    run_batches(stream, write_batch, checkpoint_dir)
     latest = version_before(spark, totals_dir, 1 << 62)
     if latest is None:
         return spark.createDataFrame([], "window_start timestamp, cluster int, n_predictions long")

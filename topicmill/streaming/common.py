@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,5 +29,40 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={int(batch_id):09d}")
+def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Pass every micro-batch now available to ``process``, read from the source only once."""
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint_dir)
+                  .trigger(availableNow=True).start())
+
+
+def save_batch(output: DataFrame, root: str, batch_id: int) -> None:
+    """Write what a micro-batch gave; a replay after a restart adds a newer attempt and removes nothing."""
+    output.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={time.time_ns()}"))
+
+
+def saved_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest attempt of every micro-batch with its ``batch_id``, or None before the first."""
+    try:
+        table = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    newest = table.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return table.join(newest, ["batch_id", "attempt"]).drop("attempt")
+
+
+def version_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The newest version written by a batch before ``batch_id``, if any."""
+    table = saved_batches(spark, root)
+    if table is None:
+        return None
+    latest = table.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return None
+    return table.where(F.col("batch_id") == latest).drop("batch_id")

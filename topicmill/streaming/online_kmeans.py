@@ -15,20 +15,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.vectors import assign_nearest
 from topicmill.operators.describe import top_terms, vocabulary_terms
 from topicmill.operators.corpus import CORPUS_COLUMNS, validate_posts
-from topicmill.operators.kmeans import _pass_statistics
+from topicmill.operators.kmeans import pass_statistics
 from topicmill.operators.model import TopicModel
 from topicmill.sources.tables import POSTS_SCHEMA
-from topicmill.streaming.answers import version_before
-from topicmill.streaming.common import batch_folder, read_stream, run_available
+from topicmill.streaming.common import read_stream, run_batches, save_batch, version_before
 
 
-def _save(spark, centres, weights, path):
+def _save(spark, centres, weights, versions, batch_id):
     rows = [(i, float(weights[i]), [float(x) for x in c]) for i, c in enumerate(centres)]
-    spark.createDataFrame(rows, "cluster int, weight double, center array<double>") \
-        .coalesce(1).write.mode("overwrite").parquet(path)
+    save_batch(spark.createDataFrame(rows, "cluster int, weight double, center array<double>").coalesce(1),
+               versions, batch_id)
 
 
 def _load(table: DataFrame):
@@ -49,21 +47,19 @@ def stream_minibatch_kmeans(spark: SparkSession, source_dir: str, newsgroups: Da
     valid = (validate_posts(posts, newsgroups).where(F.col("reason").isNull())
              .select(*CORPUS_COLUMNS).dropDuplicates(["doc_id"]))
     versions = os.path.join(out_dir, "centres")
-    k, dim = model.centres.shape
+    k = model.k
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prev = version_before(spark, versions, batch_id)
         centres, weights = (model.centres.copy(), np.zeros(k)) if prev is None else _load(prev)
         feats = model.features(batch.select("doc_id", "text"))
-        sums, counts, _, _ = _pass_statistics(assign_nearest(feats, centres), k, dim, F.lit(False))
+        sums, counts, _, _ = pass_statistics(feats, centres)
         won = counts > 0
         centres[won] = (weights[won, None] * centres[won] + sums[won]) / (weights[won] + counts[won])[:, None]
         weights = weights + counts
-        _save(spark, centres, weights, batch_folder(versions, batch_id))
+        _save(spark, centres, weights, versions, batch_id)
 
-    q = (valid.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    run_available(q)
+    run_batches(valid, write_batch, checkpoint_dir)
     latest = version_before(spark, versions, 1 << 62)
     centres, weights = (model.centres, np.zeros(k)) if latest is None else _load(latest)
     return describe_centres(spark, centres, weights, model)
