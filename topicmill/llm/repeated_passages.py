@@ -293,9 +293,9 @@ def removed_spans(starts: list[dict] | None, length: int) -> list[tuple[int, int
     return list(zip(begin[first].tolist(), end[np.append(first[1:], len(end)) - 1].tolist()))
 
 
-def with_repeated_spans(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
-                        text_column: str = "text") -> DataFrame:
-    """``docs`` with its text as bytes and ``repeated_spans``, the strings to remove from it.
+def with_repeated_spans(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text",
+                        spans_column: str = "repeated_spans") -> DataFrame:
+    """``docs`` with its text as bytes and ``spans_column``, the strings to remove from it.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a
     document with a smaller id, or further ahead in the same one.  Texts are compared as
@@ -310,8 +310,8 @@ def with_repeated_spans(docs: DataFrame, length: int = 100, id_column: str = "do
     plain = keyed.where(F.col(text_column).isNotNull()).select(
         F.col("__id").alias("id"), F.col("__tag").alias("tag"), F.col(text_column).alias("text"))
     spans = repeated_spans(plain, length).select(F.col("id").alias("__id"), F.col("tag").alias("__tag"),
-                                                 F.col("starts").alias("repeated_spans"))
-    return keyed.drop("repeated_spans").join(spans, ["__id", "__tag"], "left").drop("__id", "__tag")
+                                                 F.col("starts").alias(spans_column))
+    return keyed.drop(spans_column).join(spans, ["__id", "__tag"], "left").drop("__id", "__tag")
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -339,6 +339,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, id_column: str
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    marked = with_repeated_spans(docs, length, id_column, text_column)
-    spans = marked["repeated_spans"].alias("__spans")
-    return marked.select(*names, spans).mapInArrow(run, docs.schema)
+    marked = with_repeated_spans(docs, length, id_column, text_column, "__spans")
+    return marked.select(*names, "__spans").mapInArrow(run, docs.schema)
