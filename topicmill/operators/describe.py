@@ -33,7 +33,7 @@ def label_centroids(features: DataFrame, labelled: DataFrame, vocab: DataFrame)
     """
     rows = features.join(labelled.select("doc_id", F.col("label_id").alias("cluster")), "doc_id")
     sums = group_sums(rows, "cluster")
-    names = F.broadcast(vocab.select("term_idx", "term"))
+    names = vocab.select("term_idx", "term")
     return (sums.join(names, "term_idx")
             .select("cluster", "term_idx", "term", (F.col("total") / F.col("n_rows")).alias("weight"))
             .where(F.col("weight") != 0))
@@ -54,7 +54,7 @@ def centres_to_long(spark: SparkSession, centres: np.ndarray, vocab: DataFrame |
         [(int(a), int(b), float(centres[a, b])) for a, b in zip(c, t)],
         "cluster int, term_idx int, weight double")
     if vocab is not None:
-        df = df.join(F.broadcast(vocab.select("term_idx", "term")), "term_idx") \
+        df = df.join(vocab.select("term_idx", "term"), "term_idx") \
             .select("cluster", "term_idx", "term", "weight")
     return df
 

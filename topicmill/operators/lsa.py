@@ -157,7 +157,7 @@ def basis_table(spark, s: np.ndarray, v: np.ndarray, vocab: DataFrame) -> DataFr
     import pandas as pd
     rows = spark.createDataFrame(pd.DataFrame(pdf),
                                  "component int, singular_value double, term_idx int, loading double")
-    return rows.join(F.broadcast(vocab.select("term_idx", "term")), "term_idx").select(
+    return rows.join(vocab.select("term_idx", "term"), "term_idx").select(
         "component", "singular_value", "term_idx", "term", "loading")
 
 
