@@ -50,3 +50,13 @@ def test_kept_documents_have_the_input_columns_and_no_boilerplate(spark):
     assert (3, words(3)) in texts and texts.count((301, words(5))) == 2
     assert len(texts) == 60 + 60 + 2
     assert kept_documents(docs.limit(0)).collect() == []
+
+
+def test_lines_count_once_per_distinct_text_whatever_stands_around_them(spark):
+    notices = "this site uses cookies " * 20 + "\n" + "copyright by the owners of this site " * 20 + "\nhome about contact"
+    site = [(i, f"{notices}\n" + "\n".join(words(i).split(" ", 15)), "site") for i in range(30)]
+    copies = [(100 + i, words(999), "site") for i in range(1000)]
+    docs = spark.createDataFrame(site + copies, "doc_id long, text string, source string")
+    verdict = {r.id: r for r in judged(docs).collect()}
+    assert all(len(verdict[i].boilerplate) == 3 for i in range(30))
+    assert not any(verdict[100 + i].boilerplate for i in range(1000))

@@ -26,7 +26,7 @@ WORDS_LEFT = 0.3
 _FACTORS = np.random.default_rng(8).integers(1 << 63, size=3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
-LINES = "lines array<struct<line: long, words: long, context: long>>"
+LINES = "lines array<struct<line: long, words: long>>"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -52,11 +52,7 @@ _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
 def inspect(text: bytes) -> tuple:
-    """Statistics and distinct normalised lines of a text.
-
-    ``context`` of a line stands for the document around it: the hash of its longest other
-    line.  Copies of a document thus count as one when documents with a line are counted.
-    """
+    """Statistics and distinct normalised lines of a text."""
     words = text.split()
     seen, repeats, lines = set(), 0, {}
     for line in text.split(b"\n"):
@@ -65,13 +61,9 @@ def inspect(text: bytes) -> tuple:
             repeats += line in seen
             seen.add(line)
             lines[plain] = lines.get(plain, 0) + plain.count(b" ") + 1
-    longest = sorted(lines, key=lambda x: (-len(x), x))[:2]
-    digest = lambda x: xxhash.xxh3_64_intdigest(x) - (1 << 63)
-    first, second = [digest(x) for x in longest + [b""] * (2 - len(longest))]
     return (len(words), len(text.translate(None, NOT_WORD_CHARS)), len(text) - len(text.translate(None, SYMBOLS)), repeats,
             repeated_words(words),
-            [{"line": h, "words": n, "context": second if h == first else first} for h, n in
-             ((digest(x), n) for x, n in lines.items())])
+            [{"line": xxhash.xxh3_64_intdigest(x) - (1 << 63), "words": n} for x, n in lines.items()])
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
@@ -81,6 +73,7 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     A document fails with fewer than ``MIN_WORDS`` words or too many repeated windows.
     Lines found in ``line_share`` of a host's documents, ``line_documents`` at least, are
     boilerplate; a document is depleted if too few of its words stand in other lines.
+    Documents with equal texts count as one there.
     ``boilerplate`` lists the hashes of such lines and ``tag`` is a hash of the text.
     Null texts count as empty and rows without a host as one host; repeated rows get
     the same verdict each.
@@ -95,9 +88,9 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     seen = saved(map_rows(rows, f"id long, tag long, host string, {STATISTICS}, {LINES}", run)
                  .withColumn("row", F.monotonically_increasing_id()), "document-lines")
-    lines = seen.select("row", "host", F.inline("lines"))
-    hosts = seen.groupBy("host").agg(F.count("*").alias("n_docs"))
-    frequent = (lines.select("host", "line", "context").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    lines = seen.select("row", "host", "tag", F.inline("lines"))
+    hosts = seen.select("host", "tag").distinct().groupBy("host").agg(F.count("*").alias("n_docs"))
+    frequent = (lines.select("host", "line", "tag").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= line_documents).join(hosts, "host")
                 .where(F.col("n") >= line_share * F.col("n_docs")).select("host", "line"))
     removed = (lines.join(saved(frequent, "boilerplate"), ["host", "line"]).groupBy("row")
