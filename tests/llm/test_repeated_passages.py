@@ -75,3 +75,17 @@ def test_blocks_do_not_change_the_result(spark, monkeypatch):
     monkeypatch.undo()
     assert kept_bytes(docs, 100) == expected
     assert kept_bytes(docs.limit(0), 100) == {}
+
+
+def test_different_texts_without_an_id_keep_their_own_spans(spark):
+    rng = random.Random(6)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30))
+    shared = prose()
+    # texts of one id, each with the shared passage at a place of its own
+    texts = ["x" * (i % 90) + f"{i} {prose()}{shared}" for i in range(1500)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    kept = [k.decode() for k in kept_bytes(docs, 100).values()]
+    assert len(kept) == 1500 and sum(shared in k for k in kept) == 1
+    originals = {t.split(" ")[0]: t for t in texts}
+    # a few bytes before the passage may be equal by chance
+    assert all((t := originals[k.split(" ")[0]]).startswith(k) and len(t) - len(k) <= len(shared) + 9 for k in kept)

@@ -32,20 +32,19 @@ BUFFERED_PIECES = 1 << 19
 # string by string instead, which spreads them over all tasks.
 ALIGNED_PIECES = 1 << 16
 
-# A position in the corpus is an id and a place: 16 bits that tell texts with equal ids
-# apart, then the byte offset.
-OFFSET_BITS = 40
+# A position in the corpus is an id, a tag that tells texts with equal ids apart, and a
+# place, the byte offset.
 # A shape is a number of strings and the seed's place in the piece; this place marks repeats.
 REPEATED = 127
 
-SPANS = "seed long, piece long, id long, place long, shape long"
+SPANS = "seed long, piece long, id long, tag long, place long, shape long"
 _ARROW = pa.schema([(c.split()[0], pa.int64()) for c in SPANS.split(", ")])
 _RANDOM = np.random.default_rng(20260105).integers(1 << 63, size=256 + 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE, _FACTOR = _RANDOM[:256], _RANDOM[256:]
 
 
 def text_tag(text: Column) -> Column:
-    return F.xxhash64(text).bitwiseAND(0x7FFF)
+    return F.xxhash64(text)
 
 
 def pieces(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,26 +71,27 @@ def pieces(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _split_repeats(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Mark all but the earliest of equal pieces as repeats and join neighbouring repeats."""
-    seed, piece, ids, place, shape = columns
+    seed, piece, ids, tags, place, shape = columns
     if not len(seed):
         return columns
-    order = np.lexsort((place, ids))
+    order = np.lexsort((place, tags, ids))
     by_key = order[np.argsort((seed * np.int64(3) + piece)[order], kind="stable")]
     later = np.zeros(len(seed), bool)
     later[by_key[1:]] = (seed[by_key[1:]] == seed[by_key[:-1]]) & (piece[by_key[1:]] == piece[by_key[:-1]])
     same = np.zeros(len(seed), bool)  # rows of one document that came twice
-    same[by_key[1:]] = later[by_key[1:]] & (ids[by_key[1:]] == ids[by_key[:-1]]) & (place[by_key[1:]] == place[by_key[:-1]])
+    same[by_key[1:]] = np.logical_and.reduce([later[by_key[1:]], *(c[by_key[1:]] == c[by_key[:-1]] for c in (ids, tags, place))])
     order = order[~same[order]]
     later = later[order]
     keep, repeats = np.sort(order[~later]), order[later]
     if not len(repeats):
         return [c[keep] for c in columns]
-    ids_r, place_r, n = ids[repeats], place[repeats], shape[repeats] >> 7
-    start = np.flatnonzero(np.concatenate(([True], (ids_r[1:] != ids_r[:-1]) | (place_r[1:] != place_r[:-1] + n[:-1]))))
+    ids_r, tags_r, place_r, n = ids[repeats], tags[repeats], place[repeats], shape[repeats] >> 7
+    start = np.flatnonzero(np.concatenate(([True], (ids_r[1:] != ids_r[:-1]) | (tags_r[1:] != tags_r[:-1])
+                                           | (place_r[1:] != place_r[:-1] + n[:-1]))))
     joined = np.add.reduceat(n, start)
     # the seed of a repeat only spreads the rows
     repeated = [(place_r[start] + ids_r[start] * np.int64(0x5851F42D4C957F2D)) * np.int64(0x9E3779B97F4A7C1), np.zeros(len(start), np.int64), ids_r[start],
-                place_r[start], joined << 7 | REPEATED]
+                tags_r[start], place_r[start], joined << 7 | REPEATED]
     return [np.concatenate((c[keep], r)) for c, r in zip(columns, repeated)]
 
 
@@ -108,7 +108,7 @@ def _scan(docs: DataFrame, length: int) -> DataFrame:
                 view, digest = memoryview(text), xxhash.xxh3_64_intdigest
                 hashed = np.array([digest(view[s:e]) for s, e in zip(first.tolist(), (first + n + length - 1).tolist())],
                                   np.uint64).view(np.int64)
-                buffered.append((seed, hashed, np.full(len(first), i), first + (tag << OFFSET_BITS), n << 7 | at))
+                buffered.append((seed, hashed, np.full(len(first), i), np.full(len(first), tag), first, n << 7 | at))
                 count += len(first)
                 if count >= BUFFERED_PIECES:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in _split_repeats(
@@ -125,16 +125,16 @@ def _meet(scanned: DataFrame) -> DataFrame:
     """Repeats, and the earliest of each piece whose seed has several different pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last new piece of a batch waits until the next piece shows whether its seed has another one.
-        waiting, alone = [np.zeros(0, np.int64)] * 5, True
+        waiting, alone = [np.zeros(0, np.int64)] * 6, True
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = [np.concatenate((w, np.asarray(c))) for w, c in zip(waiting, batch.columns)]
-            seed, piece, shape = rows[0], rows[1], rows[4]
+            seed, piece, shape = rows[0], rows[1], rows[5]
             known = shape & 127 == REPEATED
             new_seed = np.concatenate(([alone], seed[1:] != seed[:-1]))
             new = np.concatenate(([True], (seed[1:] != seed[:-1]) | (piece[1:] != piece[:-1])))
-            twice = np.concatenate(([False], np.logical_and.reduce([c[1:] == c[:-1] for c in rows[:4]])))
+            twice = np.concatenate(([False], np.logical_and.reduce([c[1:] == c[:-1] for c in rows[:5]])))
             repeated = known | ~new & ~twice
             starts = np.flatnonzero(new)
             several = ~new_seed[starts]
@@ -144,12 +144,12 @@ def _meet(scanned: DataFrame) -> DataFrame:
             repeated[last] = False
             shape = np.where(repeated, shape | REPEATED, shape)
             out = np.concatenate((np.flatnonzero(repeated), compared))
-            yield pa.RecordBatch.from_arrays([pa.array(c[out]) for c in (*rows[:4], shape)], schema=_ARROW)
+            yield pa.RecordBatch.from_arrays([pa.array(c[out]) for c in (*rows[:5], shape)], schema=_ARROW)
             waiting, alone = [c[last:last + 1] for c in rows], bool(new_seed[last])
-        if len(waiting[0]) and (not alone or waiting[4][0] & 127 == REPEATED):
+        if len(waiting[0]) and (not alone or waiting[5][0] & 127 == REPEATED):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in waiting], schema=_ARROW)
 
-    return (scanned.repartition("seed").sortWithinPartitions("seed", "piece", "id", "place")
+    return (scanned.repartition("seed").sortWithinPartitions("seed", "piece", "id", "tag", "place")
             .mapInArrow(run, SPANS))
 
 
@@ -172,7 +172,7 @@ def column_order(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield column, order, common[:-1]
 
 
-def aligned_repeats(texts: list[bytes], seed_at: np.ndarray, ids: np.ndarray, place: np.ndarray,
+def aligned_repeats(texts: list[bytes], seed_at: np.ndarray, ids: np.ndarray, tags: np.ndarray, place: np.ndarray,
                     length: int) -> tuple[np.ndarray, np.ndarray]:
     """``(row, string)`` pairs: strings of the pieces that also start earlier in another piece."""
     left, width = length - SEED, 2 * length - SEED
@@ -181,7 +181,7 @@ def aligned_repeats(texts: list[bytes], seed_at: np.ndarray, ids: np.ndarray, pl
         row[left - at:left - at + len(text)] = np.frombuffer(text, np.uint8)
     strings = np.fromiter(map(len, texts), np.int64, len(texts)) - length + 1
     rank = np.empty(len(texts), np.int64)
-    rank[np.lexsort((place + seed_at, ids))] = np.arange(len(texts))
+    rank[np.lexsort((place + seed_at, tags, ids))] = np.arange(len(texts))
     found = []
     for column, order, common in column_order(symbols):
         if column > left:
@@ -198,28 +198,28 @@ def aligned_repeats(texts: list[bytes], seed_at: np.ndarray, ids: np.ndarray, pl
 
 
 def _with_texts(docs: DataFrame, compared: DataFrame) -> DataFrame:
-    """``(id, text, wanted)``: each text with its pieces to compare."""
-    wanted = compared.groupBy("id", F.shiftright("place", OFFSET_BITS).alias("tag")).agg(
+    """``(id, tag, text, wanted)``: each text with its pieces to compare."""
+    wanted = compared.groupBy("id", "tag").agg(
         F.collect_list(F.struct("seed", "place", "shape")).alias("wanted"))
-    return docs.join(wanted, ["id", "tag"]).select("id", "text", "wanted")
+    return docs.join(wanted, ["id", "tag"]).select("id", "tag", "text", "wanted")
 
 
-def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int, bytes, int]]:
-    """Id, seed, place, number of strings, seed place, text and byte offset of each piece."""
-    for i, text, spans in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
+def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int, int, bytes]]:
+    """Id, tag, seed, place, number of strings, seed place and text of each piece."""
+    for i, tag, text, spans in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], batch[3].to_pylist()):
         text = text.as_py()
         for s in spans:
-            yield i, s["seed"], s["place"], s["shape"] >> 7, s["shape"] & 127, text, s["place"] & (1 << OFFSET_BITS) - 1
+            yield i, tag, s["seed"], s["place"], s["shape"] >> 7, s["shape"] & 127, text
 
 
 def _compare_aligned(docs: DataFrame, compared: DataFrame, length: int) -> DataFrame:
     """Repeated strings among pieces with equal seeds, found in their column order."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(seed, i, place, at, text[start:start + n + length - 1])
-                    for i, seed, place, n, at, text, start in _wanted(batch)]
+            rows = [(seed, i, tag, place, at, text[place:place + n + length - 1])
+                    for i, tag, seed, place, n, at, text in _wanted(batch)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["seed", "id", "place", "at", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["seed", "id", "tag", "place", "at", "text"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -235,13 +235,13 @@ def _compare_aligned(docs: DataFrame, compared: DataFrame, length: int) -> DataF
             yield settle(pa.Table.from_batches([rest]))
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        ids, place = table["id"].to_numpy(), table["place"].to_numpy()
-        row, string = aligned_repeats(table["text"].to_pylist(), table["at"].to_numpy(), ids, place, length)
+        ids, tags, place = (table[c].to_numpy() for c in ("id", "tag", "place"))
+        row, string = aligned_repeats(table["text"].to_pylist(), table["at"].to_numpy(), ids, tags, place, length)
         zero = np.zeros(len(row), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (
-            zero, zero, ids[row], place[row] + string, zero + (1 << 7 | REPEATED))], schema=_ARROW)
+            zero, zero, ids[row], tags[row], place[row] + string, zero + (1 << 7 | REPEATED))], schema=_ARROW)
 
-    return (_with_texts(docs, compared).mapInArrow(cut, "seed long, id long, place long, at long, text binary")
+    return (_with_texts(docs, compared).mapInArrow(cut, "seed long, id long, tag long, place long, at long, text binary")
             .repartition("seed").sortWithinPartitions("seed").mapInArrow(align, SPANS))
 
 
@@ -249,17 +249,17 @@ def _compare_strings(docs: DataFrame, compared: DataFrame, length: int) -> DataF
     """Repeated strings of seeds with too many different pieces for one task, found by 128-bit hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(xxhash.xxh3_128_digest(text[start + k:start + k + length]), i, place + k)
-                    for i, _, place, n, _, text, start in _wanted(batch) for k in range(n)]
+            rows = [(xxhash.xxh3_128_digest(text[place + k:place + k + length]), i, tag, place + k)
+                    for i, tag, _, place, n, _, text in _wanted(batch) for k in range(n)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["string", "id", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["string", "id", "tag", "place"])
 
-    strings = saved(_with_texts(docs, compared).mapInArrow(cut, "string binary, id long, place long"), "strings")
-    position = F.struct("id", "place")
+    strings = saved(_with_texts(docs, compared).mapInArrow(cut, "string binary, id long, tag long, place long"), "strings")
+    position = F.struct("id", "tag", "place")
     first = strings.groupBy("string").agg(F.min(position).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     zero = F.lit(0).cast("long")
     return strings.join(first, "string").where(position != F.col("first")).select(
-        zero.alias("seed"), zero.alias("piece"), "id", "place", F.lit(1 << 7 | REPEATED).cast("long").alias("shape"))
+        zero.alias("seed"), zero.alias("piece"), "id", "tag", "place", F.lit(1 << 7 | REPEATED).cast("long").alias("shape"))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -279,7 +279,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     else:
         repeats = repeats.union(_compare_aligned(docs, compared.join(crowded, "seed", "left_anti"), length))
         repeats = repeats.union(_compare_strings(docs, compared.join(crowded, "seed", "left_semi"), length))
-    return repeats.groupBy("id", F.shiftright("place", OFFSET_BITS).alias("tag")).agg(
+    return repeats.groupBy("id", "tag").agg(
         F.collect_list(F.struct("place", "shape")).alias("starts"))
 
 
@@ -287,7 +287,7 @@ def removed_spans(starts: list[dict] | None, length: int) -> list[tuple[int, int
     """Maximal runs of bytes covered by the repeated strings."""
     if not starts:
         return []
-    runs = np.array(sorted(((s["place"] & (1 << OFFSET_BITS) - 1), s["shape"] >> 7) for s in starts))
+    runs = np.array(sorted((s["place"], s["shape"] >> 7) for s in starts))
     begin, end = runs[:, 0], np.maximum.accumulate(runs.sum(axis=1) + length - 1)
     first = np.flatnonzero(np.concatenate(([True], begin[1:] > end[:-1])))
     return list(zip(begin[first].tolist(), end[np.append(first[1:], len(end)) - 1].tolist()))
