@@ -24,7 +24,7 @@ ASSIGNED_CHARS = 6
 # Weak parts of a credential: common in clean text when alone.
 WEAK_IDENTIFIER = re.compile(
     r"""(?ai:\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""")
-WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{32,88}(?![A-Za-z0-9+/_-])={0,2}")
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{32,}+={0,2}")
 WEAK_ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""")
 KINDS = [*STRONG, "identifier", "key", "endpoint"]
 
