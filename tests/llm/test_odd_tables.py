@@ -16,7 +16,7 @@ from topicmill.llm.line_quality import judged, kept_documents
 from topicmill.llm.repeated_passages import with_repeated_spans, without_repeated_passages
 from topicmill.llm.sharding import size_balanced_shards
 from topicmill.llm.simhash import near_duplicate_groups, without_near_duplicates
-from topicmill.llm.url_filter import admitted, shifting_addresses
+from topicmill.llm.url_filter import admitted, unwanted_hosts
 
 PROSE = " ".join(f"word{i} and" for i in range(60))
 DOCUMENTS = [
@@ -69,7 +69,7 @@ def test_operators_on_vectors_and_pages(spark, odd):
     assert {r.id: r.n_links for r in vectors.collect() if r.n_links} == ({1: 2, 5: 2} if odd else {})
     assert vectors.count() == (len(VECTORS) if odd else 0)
     pages = table(spark, PAGES if odd else [], "page_id long, url string, html string")
-    verdicts = admitted(pages, shifting_addresses(pages)).collect()
+    verdicts = admitted(pages, unwanted_hosts(pages)).collect()
     assert sorted(r.verdict for r in verdicts) == (["allow"] * 3 + ["block"] * 2 if odd else [])
 
 

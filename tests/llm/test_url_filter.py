@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 
-from topicmill.llm.url_filter import RULES, DigestFile, admitted, shifting_addresses
+from topicmill.llm.url_filter import RULES, DigestFile, admitted, unwanted_hosts
 
 URLS = [None, "", "no scheme", "http://", "HTTPS://Sub.Example.ORG/es/x?q#f", "http://example.org/en/12", "http://example.org/en/2",
         "http://notexample.org/es/", "http://shop.fr.com/fr/a", "http://x.com/de/?a=http://y.org/", "ftp://a.net#x/y", "http://a.net/?x",
@@ -39,6 +39,11 @@ def test_equal_hashes_are_told_apart_by_their_strings(tmp_path):
     assert digests.holds(keys, [b"cc", b"bb", b"x", b"d", b"b", b"d", b"a"]).tolist() == [True, True, False, True, False, False, False]
 
 
-def test_shifting_addresses_served_different_pages(spark):
-    rows = [("http://a.net/x?1", "p"), ("http://a.net/x?2", "q"), ("http://b.net/", "p"), ("http://b.net/", "p"), (None, "p"), (None, "q")]
-    assert [r.address for r in shifting_addresses(spark.createDataFrame(rows, "url string, html string")).collect()] == ["a.net/x"]
+def test_hosts_are_listed_for_their_names_and_not_for_changing_pages(spark):
+    good = ["http://a.net/index.php?id=1", "http://a.net/index.php?id=2", "http://free.net/", "http://adult-education.net/",
+            "http://sussex.net/", "http://specialists.net/", "http://alphabet.net/casino", None, ""]
+    bad = ["http://m.casino-win.net/x", "http://onlinecasino.net/", "http://FREE-bets.net/?id=1", "https://cheap-pills.net/a", "http://ads-track.net",
+           "http://adult-x.net/", "http://bet365.net/"]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(good + bad)], "page_id long, url string, html string")
+    verdicts = {r.id: r.verdict for r in admitted(pages, unwanted_hosts(pages)).collect()}
+    assert [verdicts[i] for i in range(len(verdicts))] == ["allow"] * len(good) + ["block"] * len(bad)

@@ -19,7 +19,7 @@ from topicmill.llm.license_lines import licence_statements
 from topicmill.llm.line_quality import judged
 from topicmill.llm.sharding import size_balanced_shards
 from topicmill.llm.simhash import near_duplicate_groups
-from topicmill.llm.url_filter import admitted, shifting_addresses
+from topicmill.llm.url_filter import admitted, unwanted_hosts
 
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
@@ -117,6 +117,6 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages to crawl: by rule, else unless their address served different pages."""
+    """Which pages to crawl: by rule, else unless their host is named for unwanted content."""
     pages = read(spark, data_dir, "pages")
-    return admitted(pages, shifting_addresses(pages)).withColumnRenamed("id", "page_id")
+    return admitted(pages, unwanted_hosts(pages)).withColumnRenamed("id", "page_id")

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # Rules by host and path prefix; the host stands for its subdomains too.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
+# Terms in host names.
+UNWANTED_PARTS = ("casino", "porn", "viagra", "hentai")
+UNWANTED_WORDS = ("adserver", "bet", "bets", "betting", "cialis", "escorts", "gambling", "malware", "phishing", "poker", "sex", "spam",
+                  "warez", "xxx")
+DOUBTFUL_WORDS = ("ad", "ads", "adult", "bonus", "cam", "cams", "cheap", "click", "dating", "farm", "free", "hot", "loans", "pills",
+                  "slots", "track", "tracker", "tracking", "win", "x")
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-case host and path of a URL; both empty for null and without ``://``."""
@@ -126,8 +133,15 @@ def admitted(pages: DataFrame, blocked: DataFrame, rules: dict[str, str] = RULES
         "id", "host", "path", "rule", F.coalesce(by_rule, "listed", F.lit("allow")).alias("verdict"))
 
 
-def shifting_addresses(pages: DataFrame, url_column: str = "url", page_column: str = "html") -> DataFrame:
-    """``address`` (host and path) of every place that served different pages: placeholders and sessions."""
-    host, path = host_and_path(F.col(url_column).cast("string"))
-    return (pages.select(F.concat(host, path).alias("address"), F.xxhash64(page_column).alias("page")).distinct()
-            .groupBy("address").agg(F.count("*").alias("n")).where((F.col("n") > 1) & (F.col("address") != "")).select("address"))
+def unwanted_hosts(pages: DataFrame, url_column: str = "url") -> DataFrame:
+    """``address`` of every host of ``pages`` whose name speaks of gambling, adult content, advertising or spam.
+
+    A name does so with one of ``UNWANTED_PARTS`` anywhere, with one of ``UNWANTED_WORDS`` as
+    a whole word, or with two of ``DOUBTFUL_WORDS``, which are common in other names when alone.
+    """
+    host, _ = host_and_path(F.col(url_column).cast("string"))
+    words = F.split("address", r"[^\p{L}]+")
+    strings = lambda values: F.array(*map(F.lit, values))
+    return pages.select(host.alias("address")).distinct().where(
+        F.col("address").rlike("|".join(UNWANTED_PARTS)) | F.arrays_overlap(words, strings(UNWANTED_WORDS))
+        | (F.size(F.array_intersect(words, strings(DOUBTFUL_WORDS))) > 1))
