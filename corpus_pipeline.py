@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.llm.byte_bpe import token_count
 from topicmill.llm.common import read, saved
 from topicmill.llm.credentials import without_credentials
-from topicmill.llm.jobs import BATCH_WORDS, LENGTH_BUCKETS, PASSAGE_BYTES, word_count
+from topicmill.llm.jobs import BATCH_TOKENS, LENGTH_BUCKETS, PASSAGE_BYTES, rank_file
 from topicmill.llm.length_buckets import packed
 from topicmill.llm.line_quality import kept_documents
 from topicmill.llm.repeated_passages import without_repeated_passages
@@ -40,8 +41,8 @@ def credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every document to a batch of documents of similar length."""
-    return packed(docs, word_count(F.col("text")), LENGTH_BUCKETS, BATCH_WORDS)
+    """Assign every document to a batch of documents of similar length in tokens."""
+    return packed(docs, token_count(F.col("text"), rank_file()), LENGTH_BUCKETS, BATCH_TOKENS)
 
 
 STAGES = [("quality rules", quality), ("near-duplicates", near_duplicates), ("repeated passages", repeated_passages),

@@ -50,3 +50,17 @@ def test_pipeline_stages_keep_the_columns_and_end_in_batches(spark, folder):
         assert docs.where("n_chars <> char_length(text)").count() == 0
     assert counts == sorted(counts, reverse=True) and counts[2] == counts[4] > counts[0] / 2
     assert corpus_pipeline.run(spark, folder).count() == counts[-1]
+
+
+def test_batches_keep_the_budget_in_tokens_also_without_spaces(spark, scratch):
+    texts = ["漢字かな" * 5000, "ab1" * 9000, "a few words", None] * 6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    tokens = {r.doc_id: r.n_tokens for r in jobs.token_digests(spark, scratch).collect()}
+    assert tokens[0] > 10_000
+    for got in (jobs.length_bucketed_batches(spark, scratch), corpus_pipeline.batches(spark, docs, scratch)):
+        batches = {}
+        for r in got.collect():
+            batches.setdefault((r.bucket, r.batch), []).append(r.padded_length)
+            assert tokens[r.doc_id] <= r.padded_length
+        assert all(len(b) == 1 or sum(b) <= jobs.BATCH_TOKENS for b in batches.values())

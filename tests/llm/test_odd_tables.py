@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from topicmill.llm.byte_bpe import encoded
+from topicmill.llm.byte_bpe import encoded, token_count
 from topicmill.llm.credentials import found_credentials, without_credentials
 from topicmill.llm.embedding_links import near_duplicate_vectors
-from topicmill.llm.jobs import RANK_FILE, word_count
+from topicmill.llm.jobs import RANK_FILE, rank_file
 from topicmill.llm.length_buckets import packed
 from topicmill.llm.license_lines import licence_statements
 from topicmill.llm.line_quality import judged, kept_documents
@@ -48,7 +48,7 @@ def odd(request):
 def test_operators_on_documents(spark, odd):
     docs = documents(spark, DOCUMENTS if odd else [])
     for annotate in (lambda d: size_balanced_shards(d, 3, F.coalesce(F.octet_length("text"), F.lit(0)) + 8, F.col("text")),
-                     near_duplicate_groups, judged, lambda d: packed(d, word_count(F.col("text")), 4, 1000),
+                     near_duplicate_groups, judged, lambda d: packed(d, token_count(F.col("text"), rank_file()), 4, 1000),
                      with_repeated_spans, found_credentials):
         assert annotate(docs).count() == docs.count()
     for clean, left in ((without_near_duplicates, 2), (kept_documents, 4), (without_repeated_passages, 9), (without_credentials, 9)):

@@ -11,10 +11,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm.common import map_rows
+from topicmill.llm.common import ROWS_AT_ONCE, map_rows
 
 # How the vocabulary's texts are split before merging; pieces are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,3 +180,17 @@ def map_tokens(docs: DataFrame, rank_file: str, schema: str, summary: Callable[[
             yield (i, *summary(bpe, tokens))
 
     return map_rows(docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")), f"id long, {schema}", rows)
+
+
+def token_count(text: Column, rank_file: str) -> Column:
+    """Number of tokens of each text; null and empty texts have none."""
+    with open(rank_file, "rb") as f:
+        ranks = SparkSession.active().sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        bpe = load_bpe(ranks.value)
+        parts = (texts.slice(lo, ROWS_AT_ONCE).to_pylist() for lo in range(0, len(texts), ROWS_AT_ONCE))
+        return pa.array([len(tokens) for part in parts for tokens in bpe.encode([t or "" for t in part])], pa.int64())
+
+    return count(text.cast("string"))

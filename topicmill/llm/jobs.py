@@ -6,11 +6,11 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm import repeated_passages
-from topicmill.llm.byte_bpe import map_tokens
+from topicmill.llm.byte_bpe import map_tokens, token_count
 from topicmill.llm.common import map_rows, read, real_id
 from topicmill.llm.credentials import KINDS, found_credentials
 from topicmill.llm.embedding_links import near_duplicate_vectors
@@ -24,14 +24,14 @@ from topicmill.llm.url_filter import admitted, unwanted_hosts
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 LENGTH_BUCKETS = 16
-BATCH_WORDS = 65_536
+BATCH_TOKENS = 65_536
 PASSAGE_BYTES = 100
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-def word_count(text: Column) -> Column:
-    """Runs without ASCII white space."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary that documents are encoded with."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept", F.coalesce(F.size("boilerplate"), F.lit(0)).alias("n_boilerplate_lines"))
 
 
-def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in batches of similar length, for training with little padding."""
-    docs = read(spark, data_dir, "documents").select("doc_id", word_count(F.col("text")).alias("n_words"))
-    return packed(docs, F.col("n_words"), LENGTH_BUCKETS, BATCH_WORDS).drop("length")
+def length_bucketed_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in batches of similar length in tokens, for training with little padding."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", token_count(F.col("text"), rank_file(tokenizer_dir)).alias("n_tokens"))
+    return packed(docs, F.col("n_tokens"), LENGTH_BUCKETS, BATCH_TOKENS).drop("length")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         return (len(tokens), hashlib.sha256(" ".join(map(str, tokens)).encode()).hexdigest(),
                 hashlib.sha256(bpe.decode(tokens)).hexdigest())
 
-    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return map_tokens(read(spark, data_dir, "documents"), rank_file,
+    return map_tokens(read(spark, data_dir, "documents"), rank_file(tokenizer_dir),
                       "n_tokens long, ids_sha256 string, decoded_sha256 string", summary).withColumnRenamed("id", "doc_id")
 
 
