@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from topicmill.llm.length_buckets import best_boundaries, length_bin, packed
+from topicmill.llm.length_buckets import best_boundaries, packed
 
 
 def test_boundaries_have_the_least_padding_of_all_choices():
@@ -16,10 +16,21 @@ def test_boundaries_have_the_least_padding_of_all_choices():
         assert len(ends) <= buckets and cost(ends) == min(map(cost, choices))
 
 
-def test_length_bins_are_exact_when_short_and_few_when_long(spark):
-    lengths = [0, 1, 127, 128, 129, 1_000_003, 1 << 40]
-    df = spark.createDataFrame([(n,) for n in lengths], "n long").select("n", length_bin(F.col("n")).alias("b"))
-    assert dict(df.collect()) == {n: n >> max(0, n.bit_length() - 7) << max(0, n.bit_length() - 7) for n in lengths}
+def test_boundaries_among_many_lengths_equal_a_full_search():
+    rng = np.random.default_rng(7)
+    for n in (1, 2, 37, 300):
+        counts, longest = rng.integers(1, 50, n), np.sort(rng.choice(90_000, n, replace=False))
+        before = np.concatenate(([0], np.cumsum(counts)))
+        cost = [0] + [np.inf] * n
+        for _ in range(6):
+            cost = [0] + [min(cost[j] + (before[i] - before[j]) * longest[i - 1] for j in range(i)) for i in range(1, n + 1)]
+        ends = np.array(best_boundaries(counts, longest, 6))
+        assert (counts * ends[np.searchsorted(ends, longest)]).sum() == cost[n]
+
+
+def test_long_lengths_are_told_apart_exactly(spark):
+    docs = spark.createDataFrame([(n,) for n in (10_000, 10_001, 10_002, 10_003)], "n long")
+    assert all(r.padded_length == r.n for r in packed(docs, F.col("n"), 4, 65_536).collect())
 
 
 def test_batches_keep_the_budget_and_every_document(spark):

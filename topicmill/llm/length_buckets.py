@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.common import saved, with_slots
 
-# Lengths are told apart exactly below 2**LENGTH_BITS and to LENGTH_BITS leading
-# bits above, so that the histogram stays small whatever the longest document is.
-LENGTH_BITS = 7
 
+def best_splits(cost: np.ndarray, before: np.ndarray, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least cost of the first 1, 2, ... lengths with one more bucket, and where that bucket starts.
 
-def length_bin(length: Column) -> Column:
-    """``length`` with all but its leading bits cleared."""
-    spare = F.greatest(F.length(F.bin(length)) - LENGTH_BITS, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", length, spare), spare)
+    The best start never moves back as lengths are added.  Every other length is thus
+    searched only between the starts of its neighbours, all of one distance at once.
+    """
+    n = len(longest)
+    least, start = np.zeros(n + 1), np.zeros(n + 1, np.int64)
+    step = 1 << n.bit_length()
+    while step := step >> 1:
+        i = np.arange(step, n + 1, 2 * step)
+        low, high = start[i - step], i - 1
+        inner = i + step <= n
+        high[inner] = np.minimum(high[inner], start[i[inner] + step])
+        sizes = high - low + 1
+        first = np.cumsum(sizes) - sizes
+        tried = np.arange(sizes.sum()) + np.repeat(low - first, sizes)
+        total = cost[tried] + (np.repeat(before[i], sizes) - before[tried]) * np.repeat(longest[i - 1], sizes)
+        least[i] = np.minimum.reduceat(total, first)
+        hits = np.flatnonzero(total == np.repeat(least[i], sizes))
+        start[i] = tried[hits[np.searchsorted(hits, first)]]
+    return least[1:], start[1:]
 
 
 def best_boundaries(counts: np.ndarray, longest: np.ndarray, buckets: int) -> list[int]:
@@ -32,10 +46,9 @@ def best_boundaries(counts: np.ndarray, longest: np.ndarray, buckets: int) -> li
     cost = np.concatenate(([0.0], np.full(len(counts), np.inf)))
     choices = []
     for _ in range(min(buckets, len(counts))):
-        whole = cost[None, :-1] + (before[1:, None] - before[None, :-1]) * longest[:, None]
-        whole[np.triu_indices(len(counts), 1)] = np.inf
-        choices.append(whole.argmin(axis=1))
-        cost = np.concatenate(([0.0], whole.min(axis=1)))
+        least, start = best_splits(cost, before, longest)
+        choices.append(start)
+        cost = np.concatenate(([0.0], least))
     ends, end = [], len(counts)
     for choice in reversed(choices):
         if end == 0:
@@ -57,9 +70,8 @@ def packed(docs: DataFrame, length: Column, buckets: int, batch_tokens: int) ->
     """
     rows = saved(docs.withColumn("length", F.coalesce(length.cast("long"), F.lit(0)))
                  .withColumn("__order", F.monotonically_increasing_id()), "lengths")
-    bins = (rows.groupBy(length_bin(F.col("length")).alias("bin"))
-            .agg(F.count("*").alias("n"), F.max("length").alias("longest")).orderBy("bin").collect())
-    ends = best_boundaries(np.array([b["n"] for b in bins]), np.array([b["longest"] for b in bins]), buckets)
+    lengths = rows.groupBy("length").agg(F.count("*").alias("n")).toArrow().sort_by("length")
+    ends = best_boundaries(lengths["n"].to_numpy(), lengths["length"].to_numpy(), buckets)
     bucket = sum((F.when(F.col("length") > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
     padded = F.element_at(F.array(*[F.lit(e) for e in ends or [0]]), F.col("bucket") + 1).cast("long")
     numbered = with_slots(rows.withColumn("bucket", bucket.cast("int")), "bucket", "__order", "slot")
