@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from topicmill.llm import repeated_passages
 from topicmill.llm.byte_bpe import map_tokens, token_count
-from topicmill.llm.common import map_rows, read, real_id
+from topicmill.llm.common import map_rows, read, real_id, saved
 from topicmill.llm.credentials import KINDS, found_credentials
 from topicmill.llm.embedding_links import near_duplicate_vectors
 from topicmill.llm.length_buckets import packed
 from topicmill.llm.license_lines import licence_statements
 from topicmill.llm.line_quality import judged
+from topicmill.llm.quality_classifier import document_statistics, fit_quality_model, scored
 from topicmill.llm.sharding import size_balanced_shards
 from topicmill.llm.simhash import near_duplicate_groups
 from topicmill.llm.url_filter import admitted, unwanted_hosts
@@ -27,6 +28,8 @@ LENGTH_BUCKETS = 16
 BATCH_TOKENS = 65_536
 PASSAGE_BYTES = 100
 RANK_FILE = "byte_bpe_50k.tiktoken"
+FOLDS = 5
+LEAST_QUALITY = 0.3
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -120,3 +123,14 @@ def page_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to crawl: by rule, else unless their host is named for unwanted content."""
     pages = read(spark, data_dir, "pages")
     return admitted(pages, unwanted_hosts(pages)).withColumnRenamed("id", "page_id")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, learnt from the labelled documents outside the first of five folds."""
+    statistics = saved(document_statistics(read(spark, data_dir, "documents")), "document-statistics")
+    fold = F.crc32(F.col("id").cast("string").cast("binary")) % FOLDS
+    labels = read(spark, data_dir, "labels").where("quality IN (0, 1)").select(
+        F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("label")).where(fold != 0)
+    model = fit_quality_model(saved(statistics.join(labels, "id"), "labelled-statistics"), calibrate=fold == FOLDS - 1)
+    return scored(statistics, model).select(F.col("id").alias("doc_id"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+                                            (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
