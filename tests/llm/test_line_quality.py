@@ -60,3 +60,11 @@ def test_lines_count_once_per_distinct_text_whatever_stands_around_them(spark):
     verdict = {r.id: r for r in judged(docs).collect()}
     assert all(len(verdict[i].boilerplate) == 3 for i in range(30))
     assert not any(verdict[100 + i].boilerplate for i in range(1000))
+
+
+def test_a_row_rejected_on_its_own_host_stays_rejected(spark):
+    menu = words(777)
+    page = f"{menu}\nshort note"
+    site = [(i, f"{menu}\n{words(i)}", "site") for i in range(60)]
+    docs = spark.createDataFrame([*site, (500, page, "site"), (500, page, "elsewhere")], "doc_id long, text string, source string")
+    assert [(r.source, r.text) for r in kept_documents(docs).where("doc_id = 500").collect()] == [("elsewhere", page)]

@@ -25,7 +25,7 @@ DOCUMENTS = [
     (4, "x" * 1_000_000 + "\n" + PROSE * 1000, "en", "s", 1), (5, "\n".join([PROSE] * 3), "en", "s", 1)]
 VECTORS = [(None, None, None), (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [float("nan"), 1.0], 1), (3, [0.0, 0.0], 1),
            (4, [1.0, None], 1), (5, [2.0, 0.01], 1), (6, [1.0], 1), (7, [], 1), (8, [1.0, 0.0], None)]
-PAGES = [(None, None, None), (1, "http://A.example.net/x?y", "one"), (1, "http://A.example.net/x?y", "two"), (2, "", None), (3, "://", "")]
+PAGES = [(None, None, None), (1, "http://A.example.net/x?y", "one"), (1, "http://A.example.net/x?y", "two"), (2, "", None), (3, "://", ""), (4, "http://casino.example.net/", "")]
 # names that the operators use for columns of their own
 TAKEN = ("id tag host slot shard length bucket batch padded_length row kept boilerplate fingerprint component_id first key size n "
          "seed place shape n_words sentence licence statement grams best repeated_spans strong linked node root vector width copies "
@@ -70,7 +70,7 @@ def test_operators_on_vectors_and_pages(spark, odd):
     assert vectors.count() == (len(VECTORS) if odd else 0)
     pages = table(spark, PAGES if odd else [], "page_id long, url string, html string")
     verdicts = admitted(pages, unwanted_hosts(pages)).collect()
-    assert sorted(r.verdict for r in verdicts) == (["allow"] * 3 + ["block"] * 2 if odd else [])
+    assert sorted(r.verdict for r in verdicts) == (["allow"] * 5 + ["block"] if odd else [])
 
 
 def test_pipeline_stages(spark, odd):

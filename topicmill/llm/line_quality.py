@@ -68,7 +68,7 @@ def inspect(text: bytes) -> tuple:
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
            line_share: float = LINE_SHARE, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """Verdict on every row: ``id``, ``tag``, statistics, ``base_failed``, ``kept`` and ``boilerplate``.
+    """Verdict on every row: ``id``, ``tag``, ``host``, statistics, ``base_failed``, ``kept`` and ``boilerplate``.
 
     A document fails with fewer than ``MIN_WORDS`` words or too many repeated windows.
     Lines found in ``line_share`` of a host's documents, ``line_documents`` at least, are
@@ -97,7 +97,7 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                .agg(F.sum("words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate")))
     left = F.col("n_words") - F.coalesce("n_boilerplate", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (seen.drop("lines", "host").join(removed, "row", "left").withColumn("base_failed", failed)
+    return (seen.drop("lines").join(removed, "row", "left").withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= WORDS_LEFT * F.col("n_words"))).drop("row", "n_boilerplate"))
 
 
@@ -110,14 +110,19 @@ def without_lines(text: str, hashes: list[int]) -> str:
 
 def kept_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    host_column: str = "source") -> DataFrame:
-    """The documents that pass, without their host's boilerplate lines, in the columns of ``docs``."""
+    """The documents that pass, without their host's boilerplate lines, in the columns of ``docs``.
+
+    Null and empty texts never pass; repeated rows stay or go together.
+    """
     @F.pandas_udf("string")
     def cleaned(texts, hashes):
         return texts.combine(hashes, lambda t, h: t if h is None else without_lines(t, h))
 
     passed = (judged(docs, id_column, text_column, host_column).where("kept")
-              .groupBy(F.col("id").alias("__id"), F.col("tag").alias("__tag")).agg(F.first("boilerplate").alias("__lines")))
+              .groupBy(F.col("id").alias("__id"), F.col("tag").alias("__tag"), F.col("host").alias("__host"))
+              .agg(F.first("boilerplate").alias("__lines")))
     keyed = docs.withColumns({"__id": id_or_lowest(id_column),
-                              "__tag": F.xxhash64(F.col(text_column).cast("string").cast("binary"))})
-    return (keyed.join(passed, ["__id", "__tag"]).withColumn(text_column, cleaned(F.col(text_column), F.col("__lines")))
+                              "__tag": F.xxhash64(F.col(text_column).cast("string").cast("binary")),
+                              "__host": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
+    return (keyed.join(passed, ["__id", "__tag", "__host"]).withColumn(text_column, cleaned(F.col(text_column), F.col("__lines")))
             .select(docs.columns))
