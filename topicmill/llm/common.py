@@ -62,20 +62,22 @@ def map_rows(df: DataFrame, schema: str,
 
 
 def with_slots(df: DataFrame, group: str, order: str, slot: str) -> DataFrame:
-    """Number the rows of each group 0, 1, 2, ... without sorting a group in one task.
+    """Number the rows of each group 0, 1, 2, ... in order of a hash of ``order``, which is unique.
 
-    Rows are dealt by a hash of ``order`` into chunks of about ``SLOT_CHUNK_ROWS``
-    rows; a chunk starts where the earlier chunks of its group end.  ``df`` should
-    be a written table, since it is read twice.
+    No task sorts a whole group: ranges of the hash form chunks of about ``SLOT_CHUNK_ROWS``
+    rows, and a chunk starts where the earlier chunks of its group end.  Only
+    ``group`` and ``order`` are numbered; the other columns join them afterwards.  ``df`` should
+    be a written table, since it is read several times.
     """
-    chunks = max(1, df.count() // SLOT_CHUNK_ROWS)
-    dealt = df.withColumn("__chunk", F.pmod(F.xxhash64(order), F.lit(chunks)))
+    bits = (df.count() // SLOT_CHUNK_ROWS).bit_length()
+    hashed = F.xxhash64(order)
+    dealt = df.select(group, order, hashed.alias("__hash"), (F.shiftright(hashed, 64 - bits) if bits else F.lit(0)).alias("__chunk"))
     before = Window.partitionBy(group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(group, "__chunk").agg(F.count("*").alias("__n"))
               .select(F.col(group).alias("__slot_group"), F.col("__chunk").alias("__slot_chunk"),
                       F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")))
-    inside = Window.partitionBy(group, "__chunk").orderBy(order)
-    return (dealt.withColumn("__rank", F.row_number().over(inside) - 1)
-            .join(starts, (F.col(group) == F.col("__slot_group")) & (F.col("__chunk") == F.col("__slot_chunk")))
-            .withColumn(slot, (F.col("__start") + F.col("__rank")).cast("long"))
-            .drop("__chunk", "__rank", "__slot_group", "__slot_chunk", "__start"))
+    inside = Window.partitionBy(group, "__chunk").orderBy("__hash", order)
+    slots = (dealt.withColumn("__rank", F.row_number().over(inside) - 1)
+             .join(starts, (F.col(group) == F.col("__slot_group")) & (F.col("__chunk") == F.col("__slot_chunk")))
+             .select(order, (F.col("__start") + F.col("__rank")).cast("long").alias(slot)))
+    return df.drop(slot).join(slots, order)
