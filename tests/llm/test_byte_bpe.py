@@ -4,9 +4,10 @@ import random
 import sys
 
 import pytest
+import regex
 import tiktoken
 
-from topicmill.llm.byte_bpe import SPLIT, encoded, load_bpe, map_tokens
+from topicmill.llm.byte_bpe import SPLIT, encoded, load_bpe, map_tokens, told_apart_differently
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -38,6 +39,7 @@ def test_tokens_equal_the_public_library_and_decode_to_the_text(library, bpe):
     for text, ids in zip(texts, bpe.encode(texts)):
         assert ids == library.encode_ordinary(text), text[:80]
         assert bpe.decode(ids) == text.encode()
+    assert bpe.count(texts) == list(map(len, bpe.encode(texts)))
 
 
 def test_every_row_is_encoded(spark, small_dir, library):
@@ -50,3 +52,14 @@ def test_every_row_is_encoded(spark, small_dir, library):
     counts = map_tokens(docs, RANKS, "n int", lambda _, tokens: (len(tokens),)).collect()
     assert sorted(r.n for r in counts) == sorted(len(r.tokens) for r in got)
     assert encoded(docs.limit(0), RANKS).collect() == []
+
+
+def test_pieces_are_those_of_the_documented_pattern(small_dir, spark, bpe):
+    known = regex.compile(SPLIT)
+    assert not any(c.isascii() for c in told_apart_differently())
+    every = "".join(chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000)
+    texts = [every, every[::-1], " ".join(every), "it's 'twas we'll 'd ''s  x\x1c \u2003y\n \n", "²½Ⅷ3a b_c"]
+    texts += [every.translate(dict.fromkeys(map(ord, told_apart_differently()))), *every]
+    texts += [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
+    for text in texts:
+        assert bpe.split(text) == known.findall(text)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
+import sys
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,6 +21,27 @@ from topicmill.llm.common import ROWS_AT_ONCE, map_rows
 # How the vocabulary's texts are split before merging; pieces are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
+# The same for the standard library's matcher, which takes half the time but has no Unicode properties.  Endings with
+# an apostrophe are tried later, as no piece of letters or numbers begins with one.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+QUICK_SPLIT = (rf" ?[^\W\d_]+| ?\d+|'(?:s|t|re|ve|m|ll|d)| ?(?:[^{SPACES}\w]|_)+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+
+
+@cache
+def told_apart_differently() -> frozenset[str]:
+    """Characters, such as fractions, that the two patterns take for different kinds; none is ASCII."""
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    kinds = ((r"[^\W\d_]", r"\p{L}"), (r"\d", r"\p{N}"), (f"[{SPACES}]", r"\s"))
+    return frozenset().union(*(set(re.findall(quick, characters)) ^ set(regex.findall(known, characters)) for quick, known in kinds))
+
+
+def splitter() -> Callable[[str], list[str]]:
+    """A function that splits a text into the matches of ``SPLIT``."""
+    known, quick, unsure = regex.compile(SPLIT).findall, re.compile(QUICK_SPLIT).findall, told_apart_differently()
+    return lambda text: quick(text) if text.isascii() or unsure.isdisjoint(text) else known(text)
+
+
 # Longer pieces are rare and would make wide matrices; a heap merges them.
 MATRIX_BYTES = 128
 # Encoded pieces a task remembers before it starts afresh.
@@ -67,8 +90,8 @@ class PairTable:
 class ByteBpe:
     """Encoder and decoder of a vocabulary of byte strings with merge ranks as ids."""
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        self.ranks, self.pairs, self.split = ranks, PairTable(ranks), regex.compile(split)
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.pairs, self.split = ranks, PairTable(ranks), splitter()
         self.tokens = {r: t for t, r in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.seen: dict[str, tuple[int, ...]] = {}
@@ -81,22 +104,34 @@ class ByteBpe:
         """
         done: list[tuple[int, ...]] = [()] * len(ids)
         rows, none = np.arange(len(ids)), np.int32(np.iinfo(np.int32).max)
+
+        def merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            found = self.pairs.find(left, right)
+            return np.where((found < 0) | (right < 0), none, found)
+
+        # what each token and the next one merge to; a last column for none keeps rows of one token simple
+        pairs = np.full(ids.shape, none)
+        pairs[:, :-1] = merged(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
         while len(rows):
-            width = ids.shape[1]
-            if width > 1:
-                merged = self.pairs.find(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), width - 1)
-                merged = np.where((merged < 0) | (ids[:, 1:] < 0), none, merged)
-                at = merged.argmin(axis=1)
-                token = merged[np.arange(len(ids)), at]
-            else:
-                at, token = np.zeros(len(ids), np.int64), np.full(len(ids), none)
+            width, at = ids.shape[1], pairs.argmin(axis=1)
+            token = pairs[np.arange(len(ids)), at]
             ended = token == none
-            for row, tokens, n in zip(rows[ended].tolist(), ids[ended].tolist(), lengths[ended].tolist()):
-                done[row] = tuple(tokens[:n])
-            rows, ids, at, token, lengths = rows[~ended], ids[~ended], at[~ended], token[~ended], lengths[~ended] - 1
+            if ended.any():
+                for row, tokens, n in zip(rows[ended].tolist(), ids[ended].tolist(), lengths[ended].tolist()):
+                    done[row] = tuple(tokens[:n])
+                left = ~ended
+                rows, ids, pairs, at, token, lengths = rows[left], ids[left], pairs[left], at[left], token[left], lengths[left]
             if len(rows):
-                ids[np.arange(len(ids)), at] = token
-                ids = ids[np.arange(width) != at[:, None] + 1].reshape(len(ids), width - 1)
+                lengths = lengths - 1
+                each, rest = np.arange(len(ids)), np.arange(width) != at[:, None] + 1
+                ids[each, at] = token
+                ids, pairs = ids[rest].reshape(len(ids), width - 1), pairs[rest].reshape(len(ids), width - 1)
+                # only the pairs with the new token have changed
+                pairs[each, at] = none
+                inner = np.flatnonzero(at + 1 < width - 1)
+                pairs[inner, at[inner]] = merged(token[inner], ids[inner, at[inner] + 1])
+                inner = np.flatnonzero(at > 0)
+                pairs[inner, at[inner] - 1] = merged(ids[inner, at[inner] - 1], token[inner])
         return done
 
     def merge_long(self, piece: bytes) -> tuple[int, ...]:
@@ -142,13 +177,21 @@ class ByteBpe:
                 ids = np.where(np.arange(width) < lengths[:, None], self.byte_ids[flat], np.int32(-1))
                 self.seen.update(zip((piece for piece, _ in some), self.merge_rows(ids, lengths)))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text."""
-        split = [self.split.findall(text) for text in texts]
+    def pieces(self, texts: list[str]) -> list[list[str]]:
+        """The pieces of each text, all of them encoded in ``seen``."""
+        split = [self.split(text) for text in texts]
         if len(self.seen) > REMEMBERED_PIECES:
             self.seen = {}
-        self.learn(set(chain.from_iterable(split)) - self.seen.keys())
-        return [list(chain.from_iterable(map(self.seen.__getitem__, pieces))) for pieces in split]
+        self.learn(set(chain.from_iterable(split)).difference(self.seen))
+        return split
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text."""
+        return [list(chain.from_iterable(map(self.seen.__getitem__, pieces))) for pieces in self.pieces(texts)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text."""
+        return [sum(map(len, map(self.seen.__getitem__, pieces))) for pieces in self.pieces(texts)]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -191,6 +234,6 @@ def token_count(text: Column, rank_file: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         bpe = load_bpe(ranks.value)
         parts = (texts.slice(lo, ROWS_AT_ONCE).to_pylist() for lo in range(0, len(texts), ROWS_AT_ONCE))
-        return pa.array([len(tokens) for part in parts for tokens in bpe.encode([t or "" for t in part])], pa.int64())
+        return pa.array([n for part in parts for n in bpe.count([t or "" for t in part])], pa.int64())
 
     return count(text.cast("string"))
