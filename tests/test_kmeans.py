@@ -174,10 +174,26 @@ def test_batch_table_holds_each_batch_and_prunes_to_it(spark, scratch):
         F.col("id").alias("doc_id"), F.array(F.lit(0)).alias("idx"), F.array(F.lit(1.0)).alias("val"))
     bucket = F.pmod(F.xxhash64(F.lit(7), F.lit(0), F.col("doc_id")), F.lit(n_batches))
     table = km.batch_table(rows, bucket, n_batches, os.path.join(scratch, "batches"))
-    for b in (0, 17, 39):
-        got = sorted(r.doc_id for r in km.batch_rows(table, b).select("doc_id").collect())
-        want = sorted(r.doc_id for r in rows.where(bucket == b).select("doc_id").collect())
-        assert got == want and got
-    plan = km.batch_rows(table, 17)._jdf.queryExecution().executedPlan().toString()
+    for group, batches in ((0, range(16)), (2, range(32, 40))):
+        part = table.where(F.col("batch_group") == group)
+        assert sorted(r.doc_id for r in part.collect()) == sorted(r.doc_id for r in rows.where(bucket.isin(*batches)).collect())
+    plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_group" in plan
-    assert "PushedFilters: [IsNotNull(batch), EqualTo(batch,17)]" in plan
+
+
+def test_one_job_runs_many_minibatches(spark, monkeypatch):
+    rows = spark.range(3300).selectExpr("id doc_id", "array(0, 1) idx", "array(cast(id % 7 as double), cast(id % 5 as double)) val")
+    groups, run = [], km.run_steps
+    monkeypatch.setattr(km, "run_steps", lambda table, group, *rest: groups.append(group) or run(table, group, *rest))
+    trace = km.minibatch(rows, 3, 1, 2, batch_size=100).trace
+    passes = trace[-1][0]
+    assert groups == [0, 1, 2] * passes and [t[:3] for t in trace] == [(p + 1, b, 100) for p in range(passes) for b in range(33)]
+
+
+def test_hash_walk_skips_vectors_that_differ_in_rounding_only(spark):
+    near = [(i, [0, 1], [0.6 + i % 3 * 1e-16, 0.8]) for i in range(200)]
+    rows = spark.createDataFrame([*near, (500, [0], [1.0])], "doc_id long, idx array<int>, val array<double>")
+    centres, ids = km.hash_walk_start(rows, 2, 42, 2)
+    assert 500 in ids and np.abs(centres[0] - centres[1]).max() > 0.1
+    with pytest.raises(ValueError, match="fewer than 3"):
+        km.hash_walk_start(rows, 3, 42, 2)

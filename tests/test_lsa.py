@@ -72,3 +72,14 @@ def test_components_beyond_the_rank_are_zero_and_orthonormal(spark):
     assert s == pytest.approx([*np.linalg.svd(x)[1][:5], 0, 0, 0, 0], rel=1e-6, abs=1e-9)
     assert np.abs(v.T @ v - np.eye(9)).max() < 1e-9
     assert np.abs(x @ v[:, 5:]).max() < 1e-6
+
+
+def test_restarts_lead_to_the_same_basis(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(80, 40)) * 0.9 ** np.arange(40)
+    df = spark.createDataFrame([(i, list(range(40)), row.tolist()) for i, row in enumerate(x)],
+                               "doc_id long, idx array<int>, val array<double>")
+    monkeypatch.setattr(L, "SUBSPACE_BLOCKS", 2)
+    s, v = L.exact_svd(df, 40, 4, oversample=3)
+    _, expected, rows = np.linalg.svd(x)
+    assert s == pytest.approx(expected[:4], rel=1e-9)
+    assert np.abs(v - L.fix_signs(rows[:4].T)).max() < 1e-6

@@ -2,6 +2,7 @@ import pytest
 
 from tests.fixtures import SIX_DOC_WEIGHTS, STOP, six_docs
 from topicmill.operators import tfidf as TF
+from topicmill.sources.tables import read_table
 
 
 def test_six_document_weights(spark):
@@ -53,3 +54,20 @@ def test_shape_counts_empty_documents(spark):
     fit = TF.fit_tfidf(docs, STOP)
     shape = TF.feature_matrix_shape(fit.features, fit.model.n_features).first()
     assert (shape.n_samples, shape.n_features, shape.n_empty) == (7, 6, 1)
+
+
+def test_new_texts_are_weighted_row_by_row_without_a_shuffle(spark, small_dir):
+    docs = read_table(spark, small_dir, "posts").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    for word_pairs in (False, True):
+        fit = TF.fit_tfidf(docs, STOP, word_pairs=word_pairs)
+        scored = fit.model.transform(read_table(spark, small_dir, "posts").select("doc_id", "text"))
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+        expected = {r.doc_id: (r.idx, r.val) for r in fit.features.collect()}
+        for r in scored.collect():
+            assert r.idx == expected[r.doc_id][0] and r.val == pytest.approx(expected[r.doc_id][1], abs=1e-12)
+
+
+def test_word_pairs_follow_the_removal_of_stop_words(spark):
+    docs = spark.createDataFrame([(1, "The disk of the drive"), (2, "disk"), (3, None)], "doc_id long, text string")
+    tokens = {r.doc_id: r.tokens for r in TF.document_tokens(docs, ["the", "of"], word_pairs=True).collect()}
+    assert tokens == {1: ["disk", "drive", "disk drive"], 2: ["disk"], 3: []}

@@ -92,6 +92,23 @@ def assign_by_join(features: DataFrame, centres: np.ndarray) -> DataFrame:
                                      F.col("b.sq").alias("sq_distance")), "doc_id")
 
 
+def add_statistics(total: np.ndarray, batch: pa.RecordBatch, cur: np.ndarray, norms: np.ndarray,
+                   prev: np.ndarray | None = None, prev_norms: np.ndarray | None = None) -> None:
+    """Add what the rows of ``batch`` contribute to a pass; see ``_partial_statistics`` for the layout of ``total``."""
+    n, (k, dim) = batch.num_rows, cur.shape
+    if n == 0:
+        return
+    rows, flat_idx, flat_val = _flatten(batch, "idx", "val")
+    away = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
+    best = np.argmin(away, axis=1)
+    moved = np.ones(n) if prev is None else (
+        best != np.argmin(squared_distances(rows, flat_idx, flat_val, n, prev, prev_norms), axis=1))
+    first = best * (dim + 3)
+    total += np.bincount(
+        np.concatenate((first, first + 1, first + 2, first[rows] + 3 + flat_idx)),
+        np.concatenate((away[np.arange(n), best], np.ones(n), moved, flat_val)), k * (dim + 3))
+
+
 def _partial_statistics(features: DataFrame, sent: Broadcast, k: int, width: int) -> DataFrame:
     """``(key, s)``: what each partition's rows add to the statistics of a pass.
 
@@ -105,35 +122,23 @@ def _partial_statistics(features: DataFrame, sent: Broadcast, k: int, width: int
         prev_norms = None if prev is None else np.einsum("ij,ij->i", prev, prev)
         total = np.zeros(k * width)
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            rows, flat_idx, flat_val = _flatten(batch, "idx", "val")
-            away = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
-            best = np.argmin(away, axis=1)
-            moved = np.ones(n) if prev is None else (
-                best != np.argmin(squared_distances(rows, flat_idx, flat_val, n, prev, prev_norms), axis=1))
-            first = best * width
-            total += np.bincount(
-                np.concatenate((first, first + 1, first + 2, first[rows] + 3 + flat_idx)),
-                np.concatenate((away[np.arange(n), best], np.ones(n), moved, flat_val)), k * width)
+            add_statistics(total, batch, cur, norms, prev, prev_norms)
         keys = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(total[keys])], ["key", "s"])
 
     return features.select("idx", "val").mapInArrow(kernel, "key long, s double")
 
 
-def pass_statistics(features: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None,
-                    one_stage: bool = False) -> tuple[np.ndarray, np.ndarray, float, int]:
+def pass_statistics(features: DataFrame, centres: np.ndarray,
+                    previous: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float, int]:
     """Per-cluster term sums and counts, inertia and moved rows of one pass.
 
     Rows are reduced where they are assigned; partitions are then summed by key.
-    ``one_stage`` leaves that to the driver: quicker for a few small partitions.
     """
     k, width = centres.shape[0], centres.shape[1] + 3
     sent = features.sparkSession.sparkContext.broadcast((np.ascontiguousarray(centres), previous))
     partial = _partial_statistics(features, sent, k, width)
-    table = (partial if one_stage else partial.groupBy("key").agg(F.sum("s").alias("s"))).toArrow()
+    table = partial.groupBy("key").agg(F.sum("s").alias("s")).toArrow()
     sent.unpersist()
     total = np.bincount(table["key"].to_numpy(), table["s"].to_numpy(), k * width).reshape(k, width)
     return total[:, 3:], total[:, 1], float(total[:, 0].sum()), int(round(total[:, 2].sum()))
@@ -168,22 +173,37 @@ def lloyd(features: DataFrame, init: np.ndarray, max_iter: int = 100,
     return result
 
 
+def walk_apart(rows: list, k: int, dim: int) -> list:
+    """The first ``k`` rows that lie on none chosen before them."""
+    points, chosen, at = np.zeros((k, dim)), [], 0
+    while at < len(rows) and len(chosen) < k:
+        point = dense_rows(rows[at:at + 1], dim)[0]
+        if (((points[:len(chosen)] - point) ** 2).sum(axis=1) > SAME_POINT).all():
+            points[len(chosen)] = point
+            chosen.append(rows[at])
+        at += 1
+    return chosen
+
+
 def hash_walk_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np.ndarray, list[int]]:
-    """Centres taken in hash order, skipping vectors already taken.
+    """Centres taken in hash order, skipping vectors that lie on one already taken.
 
     The head of the hash order mostly holds enough different vectors.  If repeated
     texts fill it, the first document of every distinct vector is found on the
     cluster instead; the driver receives a few rows per centre either way.
     """
     rows = features.select("doc_id", "idx", "val")
-    head = first_in_hash_order(rows, seed, max(8 * k, 64)).collect()
-    taken = {(tuple(r["idx"]), tuple(r["val"])): r for r in reversed(head)}
-    if len(taken) < k:
+    limit = max(8 * k, 64)
+    head = first_in_hash_order(rows, seed, limit).collect()
+    chosen = walk_apart(head, k, dim)
+    if len(chosen) < k:
         first = (with_hash_key(rows, seed).groupBy("idx", "val")
                  .agg(F.min(F.struct("hash_key", "doc_id")).alias("first")))
-        chosen = first.orderBy("first").limit(k).select("first.doc_id", "idx", "val").collect()
-    else:
-        chosen = [r for r in head if taken[tuple(r["idx"]), tuple(r["val"])] is r][:k]
+        # vectors may differ in rounding only, so k of them need not be enough
+        while len(chosen) < k and len(head) == limit:
+            limit *= 2
+            head = first.orderBy("first").limit(limit).select("first.doc_id", "idx", "val").collect()
+            chosen = walk_apart(head, k, dim)
     if len(chosen) < k:
         raise ValueError(f"fewer than {k} distinct vectors to start from")
     return dense_rows(chosen, dim), [int(r["doc_id"]) for r in chosen]
@@ -216,9 +236,7 @@ def kmeanspp_start(features: DataFrame, k: int, seed: int, dim: int) -> tuple[np
     return centres, [int(r["doc_id"]) for r in picked]
 
 
-# Mini-batches per directory of a batch table: each step lists one
-# ``batch_group`` directory and, inside it, reads only the row groups whose
-# ``batch`` statistics can hold its batch.
+# Mini-batches per directory of a batch table, which one task runs one after the other.
 GROUPED_BATCHES = 16
 
 
@@ -226,9 +244,8 @@ def batch_table(features: DataFrame, batch: F.Column, n_batches: int, path: str)
     """Write the rows clustered by mini-batch and return the table.
 
     Filtering the feature table by batch would scan every row for every step.
-    Written once - directories per group of ``GROUPED_BATCHES`` batches, rows
-    sorted by batch inside - a step's filter is answered by partition pruning
-    and Parquet statistics, so it reads about one batch.
+    Written once, a directory per group of ``GROUPED_BATCHES`` batches, partition pruning
+    leaves a step only its own rows to read.
     """
     rows = features.select("doc_id", "idx", "val", batch.cast("long").alias("batch"))
     grouped = rows.withColumn("batch_group", F.floor(F.col("batch") / F.lit(GROUPED_BATCHES)))
@@ -238,9 +255,56 @@ def batch_table(features: DataFrame, batch: F.Column, n_batches: int, path: str)
     return features.sparkSession.read.parquet(path)
 
 
-def batch_rows(table: DataFrame, b: int) -> DataFrame:
-    """The rows of mini-batch ``b`` of a batch table."""
-    return table.where((F.col("batch_group") == b // GROUPED_BATCHES) & (F.col("batch") == b))
+STEPS_SCHEMA = ("centres array<double>, weights array<double>, batches array<long>, sizes array<long>, "
+                "inertias array<double>")
+
+
+def run_steps(table: DataFrame, group: int, centres: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float]]:
+    """Run the mini-batches of one group in order, moving ``centres`` and adding to ``weights``.
+
+    Each step needs the centres of the one before, so a single task takes them all and hands the
+    centres on; it holds the rows of one Arrow batch at a time.  Returns (batch, rows, inertia) per step.
+    """
+    k, dim = centres.shape
+    sent = table.sparkSession.sparkContext.broadcast((centres, weights))
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cur, won = (a.copy() for a in sent.value)
+        norms = np.einsum("ij,ij->i", cur, cur)
+        steps, total = [], np.zeros(k * (dim + 3))
+
+        def move() -> None:
+            """End a step: every centre goes to the mean of all rows it has won so far."""
+            nonlocal norms
+            sums = total.reshape(k, dim + 3)
+            counts = sums[:, 1]
+            some = counts > 0
+            cur[some] = (won[some, None] * cur[some] + sums[some, 3:]) / (won[some] + counts[some])[:, None]
+            won[:] += counts
+            steps[-1][1:] = int(counts.sum()), float(sums[:, 0].sum())
+            norms = np.einsum("ij,ij->i", cur, cur)
+            total[:] = 0
+
+        for batch in batches:
+            numbers = batch.column("batch").to_numpy()
+            starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for lo, hi in zip(starts, starts[1:]):
+                if hi > lo and (not steps or steps[-1][0] != numbers[lo]):
+                    if steps:
+                        move()
+                    steps.append([int(numbers[lo]), 0, 0.0])
+                add_statistics(total, batch.slice(lo, hi - lo), cur, norms)
+        if steps:
+            move()
+        yield pa.RecordBatch.from_pydict({"centres": [cur.reshape(-1)], "weights": [won]} | {
+            name: [list(values)] for name, values in zip(("batches", "sizes", "inertias"), list(zip(*steps)) or [()] * 3)})
+
+    rows = table.where(F.col("batch_group") == group).select("idx", "val", "batch").coalesce(1).sortWithinPartitions("batch")
+    done = rows.mapInArrow(kernel, STEPS_SCHEMA).toArrow()
+    sent.unpersist()
+    centres[:] = done["centres"][0].values.to_numpy().reshape(k, dim)
+    weights[:] = done["weights"][0].values.to_numpy()
+    return list(zip(*(done[name][0].as_py() for name in ("batches", "sizes", "inertias"))))
 
 
 # Rows nearer to a centre than this (squared) lie on it and can't be drawn beside it.
@@ -304,13 +368,10 @@ def minibatch(features: DataFrame, k: int, seed: int, dim: int, batch_size: int
     result = KMeansResult(centres=centres)
     for pass_ in range(1, max_passes + 1):
         total = 0.0
-        for b in range(n_batches):
-            sums, counts, inertia, _ = pass_statistics(batch_rows(table, b), centres, one_stage=True)
-            won = counts > 0
-            centres[won] = (weights[won, None] * centres[won] + sums[won]) / (weights[won] + counts[won])[:, None]
-            weights += counts
-            total += inertia
-            result.trace.append((pass_, b, int(counts.sum()), inertia / counts.sum(), 0))
+        for group in range(-(-n_batches // GROUPED_BATCHES)):
+            for b, n, inertia in run_steps(table, group, centres, weights):
+                total += inertia
+                result.trace.append((pass_, b, n, inertia / n, 0))
         result.n_iter, result.converged = pass_, total > PROGRESS * before
         if result.converged or pass_ == max_passes:
             break

@@ -95,25 +95,31 @@ def gram_times(features: DataFrame, q: np.ndarray) -> np.ndarray:
 # Largest residual of an exact component, relative to the largest eigenvalue of X^T X.
 EXACT_RESIDUAL = 1e-10
 
+# Size of the subspace searched, in blocks.  Fewer take less memory but many more passes over the rows.
+SUBSPACE_BLOCKS = 12
+
 
 def exact_svd(features: DataFrame, dim: int, r: int, oversample: int = 20,
               seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Top ``r`` singular values and right singular vectors, to rounding.
 
-    Block Lanczos: each pass over the rows adds the image of the newest block to the
-    subspace searched, until the residuals of all components vanish.  The driver
-    holds the subspace, n_features numbers per direction.
+    Block Lanczos with thick restarts (Wu and Simon 2000): each pass over the rows adds the image
+    of the newest block to the subspace searched, until the residuals of all components vanish.
+    Before the subspace outgrows ``SUBSPACE_BLOCKS`` blocks of r + ``oversample`` directions, it is
+    reduced to its best approximations; the driver holds n_features numbers per direction, twice.
     """
     if not 0 < r < dim:
         raise ValueError(f"need 0 < r < n_features; got r={r}, n_features={dim}")
     block, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dim, min(dim, r + oversample))))
+    width = block.shape[1]
     basis = images = np.zeros((dim, 0))
     while True:
         image = gram_times(features, block)
         basis, images = np.hstack([basis, block]), np.hstack([images, image])
         small = basis.T @ images
         evals, evecs = np.linalg.eigh((small + small.T) / 2.0)
-        evals, evecs = evals[::-1][:r], evecs[:, ::-1][:, :r]
+        best = evecs[:, ::-1][:, :width]
+        evals, evecs = evals[::-1][:r], best[:, :r]
         v = basis @ evecs
         largest = max(evals[0], np.finfo(float).tiny)
         residuals = np.linalg.norm(images @ evecs - v * evals, axis=0)
@@ -126,6 +132,8 @@ def exact_svd(features: DataFrame, dim: int, r: int, oversample: int = 20,
             s, v = complete_basis(np.sqrt(np.maximum(evals, 0.0)), v, r)
             return s, fix_signs(v)
         block, _ = np.linalg.qr(block - basis @ (basis.T @ block))
+        if basis.shape[1] + block.shape[1] > SUBSPACE_BLOCKS * width:
+            basis, images = basis @ best, images @ best
 
 
 def randomized_svd(features: DataFrame, dim: int, r: int, n_iter: int = 7,

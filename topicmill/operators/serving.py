@@ -9,8 +9,12 @@ A malformed request yields an error value, never a failed job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicmill.functions import requests as R
@@ -65,14 +69,9 @@ def dense_features(model: TopicModel, docs: DataFrame, keys) -> DataFrame:
     Width n_features (tf-idf weights by vocabulary index), or r with a
     projection (latent values, not re-normalized).
     """
-    feats = model.features(docs, keys=keys, normalize=False)
-    width = model.featurizer.n_features if model.projection is None else model.projection.shape[1]
     if model.projection is not None:
-        return feats.select(*keys, F.col("val").alias("vec"))
-    lookup = F.map_from_arrays("idx", "val")
-    vec = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                      lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
-    return feats.select(*keys, vec.alias("vec"))
+        return model.features(docs, keys=keys, normalize=False).select(*keys, F.col("val").alias("vec"))
+    return model.featurizer.unit_vectors(docs, keys=keys).select(*keys, vector_to_array("unit").alias("vec"))
 
 
 def featurize_text_requests(requests: DataFrame, model: TopicModel) -> DataFrame:
@@ -101,12 +100,22 @@ def featurize_text_requests(requests: DataFrame, model: TopicModel) -> DataFrame
 def answer_feature_requests(requests: DataFrame, centres: np.ndarray) -> DataFrame:
     """Predictor-only answers: nearest centre of each numeric row, as given."""
     width = int(centres.shape[1])
+    return answer_rows(requests, width, lambda rows: assign_nearest(
+        rows.withColumn("idx", F.sequence(F.lit(0), F.lit(width - 1))), centres))
+
+
+def answer_with_pipeline(requests: DataFrame, model: PipelineModel, width: int) -> DataFrame:
+    """Answers of a Spark ML pipeline that predicts from a ``features`` vector of ``width`` numbers."""
+    return answer_rows(requests, width, lambda rows: model.transform(rows.withColumn("features", array_to_vector("val")))
+                       .withColumn("cluster", F.col("prediction").cast("int")))
+
+
+def answer_rows(requests: DataFrame, width: int, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(request_id, predictions, error): ``predict`` adds ``cluster`` to the valid rows, whose numbers are in ``val``."""
     checked = requests.withColumn("valid", R.numbers_valid(F.col("body"), width))
     rows = (checked.where("valid")
-            .select("request_id", F.posexplode(R.number_rows(F.col("body"))).alias("position", "val"))
-            .withColumn("idx", F.sequence(F.lit(0), F.lit(width - 1))))
-    nearest = assign_nearest(rows, centres)
-    answers = nearest.groupBy("request_id").agg(_ordered("cluster").alias("answer"))
+            .select("request_id", F.posexplode(R.number_rows(F.col("body"))).alias("position", "val")))
+    answers = predict(rows).groupBy("request_id").agg(_ordered("cluster").alias("answer"))
     return (checked.join(answers, "request_id", "left")
             .select("request_id",
                     F.when(F.col("valid"), F.coalesce("answer", F.array().cast("array<int>"))).alias("predictions"),
@@ -129,6 +138,17 @@ def route(requests: DataFrame, deployments: DataFrame) -> DataFrame:
     return requests.join(dep, cond, "left").drop("dep_key", "deployed_at", "retired_at")
 
 
+def live_deployment(deployments: DataFrame, name: str) -> Row | None:
+    """The deployment that serves a model name now: of those not retired the latest."""
+    live = deployments.where((normalize_name(F.col("model_name")) == name.strip().lower()) & F.col("retired_at").isNull())
+    return live.orderBy(F.desc("deployed_at"), F.desc("deployment_id")).first()
+
+
+def refused(requests: DataFrame, reason: str) -> DataFrame:
+    """(request_id, predictions, error) of requests that no model can answer."""
+    return requests.select("request_id", F.lit(None).cast("array<int>").alias("predictions"), F.lit(reason).alias("error"))
+
+
 def outcomes(requests: DataFrame) -> DataFrame:
     """Requests with their outcome kind and number of instances."""
     return (requests.withColumn("outcome", R.text_outcome(F.col("body")))

@@ -15,7 +15,10 @@ word count with map-side combine) shuffles.  The vocabulary is bounded by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +35,17 @@ DOC_KEY = ("doc_id",)
 
 
 def document_tokens(docs: DataFrame, words: list[str], text_col: str = "text",
-                    keys=DOC_KEY) -> DataFrame:
-    """(keys..., tokens): tokenized text with the stop words removed."""
-    return docs.select(*keys, drop_stop_words(tokenize(F.col(text_col)), words).alias("tokens"))
+                    keys=DOC_KEY, word_pairs: bool = False) -> DataFrame:
+    """(keys..., tokens): tokenized text with the stop words removed.
+
+    With ``word_pairs`` every two neighbouring tokens, joined by a space, are terms as well.
+    """
+    tokens = docs.select(*keys, drop_stop_words(tokenize(F.col(text_col)), words).alias("tokens"))
+    if not word_pairs:
+        return tokens
+    rest = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("tokens", 1, rest), F.slice("tokens", 2, rest), lambda a, b: F.concat_ws(" ", a, b))
+    return tokens.withColumn("tokens", F.concat("tokens", pairs))
 
 
 def _counts_with_empty(tokens: DataFrame, keys=DOC_KEY) -> DataFrame:
@@ -106,17 +117,12 @@ def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
     return vocab.withColumn("idf", idf)
 
 
-def vectorize(tokens: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> DataFrame:
-    """Packed unit-length TF-IDF vectors (doc_id, idx, val) for every document.
+def vectorize_counts(counts: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> DataFrame:
+    """Packed unit-length TF-IDF vectors (doc_id, idx, val) from term counts (null term = no tokens).
 
     Terms outside the vocabulary vanish; a document without a known term gets
     empty arrays (a zero vector) but keeps its row.
     """
-    return vectorize_counts(_counts_with_empty(tokens, keys), vocab_idf, keys)
-
-
-def vectorize_counts(counts: DataFrame, vocab_idf: DataFrame, keys=DOC_KEY) -> DataFrame:
-    """``vectorize`` from per-document term counts (null term = no tokens)."""
     vocab = small_side(vocab_idf.select("term", "term_idx", "idf"))
     joined = counts.join(vocab, "term", "left")
     entry = F.when(F.col("term_idx").isNotNull(),
@@ -144,21 +150,38 @@ def long_view(features: DataFrame, vocab: DataFrame) -> DataFrame:
 class TfidfModel:
     """A fitted featurizer: stop words, vocabulary with idf, and sizes.
 
-    ``vocab`` has columns (term, term_idx, df, cf, idf) and at most
-    ``max_features`` rows; it is cached because every scoring job joins it.
+    ``vocab`` has columns (term, term_idx, df, cf, idf) and at most ``max_features`` rows.
     """
 
     vocab: DataFrame
     stop_words: list[str]
     n_docs: int
     n_features: int
+    word_pairs: bool = False
 
     def tokens(self, docs: DataFrame, text_col: str = "text", keys=DOC_KEY) -> DataFrame:
-        return document_tokens(docs, self.stop_words, text_col, keys)
+        return document_tokens(docs, self.stop_words, text_col, keys, self.word_pairs)
 
     def transform(self, docs: DataFrame, text_col: str = "text", keys=DOC_KEY) -> DataFrame:
         """Packed vectors for any documents (keys..., text) with this vocabulary."""
-        return vectorize(self.tokens(docs, text_col, keys), self.vocab, keys)
+        unit = self.unit_vectors(docs, text_col, keys).withColumn("unit", F.unwrap_udt("unit"))
+        return unit.select(*keys, F.col("unit.indices").alias("idx"), F.col("unit.values").alias("val"))
+
+    def unit_vectors(self, docs: DataFrame, text_col: str = "text", keys=DOC_KEY) -> DataFrame:
+        """(keys..., unit): the same as Spark ML vectors.
+
+        Terms are looked up and counted inside each row, so nothing is shuffled.
+        """
+        terms, idf = self.weighted_terms
+        counts = CountVectorizerModel.from_vocabulary(terms, "tokens", "counts").transform(self.tokens(docs, text_col, keys))
+        weights = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights").transform(counts)
+        return Normalizer(inputCol="weights", outputCol="unit").transform(weights).select(*keys, "unit")
+
+    @cached_property
+    def weighted_terms(self) -> tuple[list[str], list[float]]:
+        """Terms in index order, and their idf."""
+        rows = self.vocab.select("term_idx", "term", "idf").orderBy("term_idx").collect()
+        return [r["term"] for r in rows], [r["idf"] for r in rows]
 
 
 @dataclass
@@ -174,7 +197,7 @@ class FittedFeatures:
 
 def fit_tfidf(docs: DataFrame, words: list[str], min_df: float = DEFAULT_MIN_DF,
               max_df: float = DEFAULT_MAX_DF, max_features: int = DEFAULT_MAX_FEATURES,
-              checkpoint: bool = True) -> FittedFeatures:
+              checkpoint: bool = True, word_pairs: bool = False) -> FittedFeatures:
     """Fit vocabulary and idf on ``docs`` (doc_id, text) and featurize them.
 
     Term counts and statistics are persisted while the vocabulary is chosen,
@@ -183,14 +206,15 @@ def fit_tfidf(docs: DataFrame, words: list[str], min_df: float = DEFAULT_MIN_DF,
     """
     from topicmill.session import cut_lineage
 
-    tokens = document_tokens(docs, words)
+    tokens = document_tokens(docs, words, word_pairs=word_pairs)
     counts = _counts_with_empty(tokens).persist()
     n_docs = counts.select("doc_id").distinct().count()
     stats = term_statistics(counts).persist()
     pruned = prune_terms(stats, n_docs, min_df, max_df)
     vocab = idf_weights(build_vocabulary(pruned, max_features), n_docs).cache()
     n_features = vocab.count()
-    model = TfidfModel(vocab=vocab, stop_words=list(words), n_docs=n_docs, n_features=n_features)
+    model = TfidfModel(vocab=vocab, stop_words=list(words), n_docs=n_docs, n_features=n_features,
+                       word_pairs=word_pairs)
     features = vectorize_counts(counts, vocab)
     if checkpoint:
         features = cut_lineage(features)

@@ -72,9 +72,9 @@ class Clustering:
     start_doc_ids: list[int]
 
 
-def fixed_start_kmeans(cf: CorpusFeatures, k: int | None = None, iterations: int = 5,
+def fixed_start_kmeans(cf: CorpusFeatures, k: int | None = None, iterations: int | None = 5,
                        seed: int = 42) -> Clustering:
-    """Hash-order start and exactly ``iterations`` Lloyd iterations."""
+    """Hash-order start and exactly ``iterations`` Lloyd iterations; None: until no row moves, at most 100."""
     k = n_labels(cf.corpus) if k is None else k
     init, ids = km.hash_walk_start(cf.features, k, seed, cf.dim)
     res = km.lloyd(cf.features, init, fixed_iterations=iterations)

@@ -39,13 +39,13 @@ def latent(cf: CorpusFeatures, v: np.ndarray) -> DataFrame:
     return project_rows(cf.features, v).select("doc_id", "latent")
 
 
-def lsa_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = False) -> DataFrame:
+def lsa_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = True) -> DataFrame:
     cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     return latent(cf, v)
 
 
-def normalize_rows(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = False) -> DataFrame:
+def normalize_rows(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK, exact: bool = True) -> DataFrame:
     cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     return latent(cf, v).select("doc_id", unit_rows("latent").alias("latent"))
@@ -57,7 +57,7 @@ def variance_ratio(cf: CorpusFeatures, v: np.ndarray, x_stats=None) -> float:
 
 
 def lsa_explained_variance(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
-                           exact: bool = False) -> DataFrame:
+                           exact: bool = True) -> DataFrame:
     cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)
     ratio = variance_ratio(cf, v)
@@ -83,7 +83,7 @@ def back_project(spark: SparkSession, centres: np.ndarray, v: np.ndarray, vocab:
 
 
 def lsa_back_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
-                     exact: bool = False) -> DataFrame:
+                     exact: bool = True) -> DataFrame:
     """Latent centres of the reproducible k-means on unit latent rows, mapped back."""
     cf = corpus_features(spark, data_dir, checkpoint=True)
     _, v = _basis(cf, r, exact)

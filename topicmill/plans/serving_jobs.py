@@ -1,14 +1,16 @@
 """Scoring jobs: posts and logged requests against saved models.
 
-The default model of these jobs is the reproducible one (hash-order start,
-five Lloyd iterations) trained on the whole corpus, so answers can be
-recomputed exactly; any saved model location may be passed instead.  Each
-job loads its model once and writes its result table.
+Requests are answered with the saved model of the deployment that serves their model
+name (``plans/served_models.py``); ``models`` is the folder of saved runs to take it from.
+Posts are scored with the reproducible model (hash-order start, five Lloyd iterations) of the whole
+corpus unless a saved model's location is passed.  Each job loads its model once and
+writes its result table.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +25,12 @@ from topicmill.operators.metrics import cluster_purity
 from topicmill.operators.model import TopicModel, unit_rows
 from topicmill.plans.common import corpus
 from topicmill.plans.corpus_jobs import merge_delivery
-from topicmill.plans.training import reproducible_model, train_run
-from topicmill.session import scratch_path, small_side
+from topicmill.plans.served_models import DEFAULT_NAME, served_model, trained_models
+from topicmill.plans.training import reproducible_model
+from topicmill.session import scratch_path
 from topicmill.sources import model_store
 from topicmill.sources.tables import read_table
 
-DEFAULT_NAME = "topics-prod"
 VECTOR_NAME = "topics-lsa-vectors"
 
 
@@ -109,25 +111,34 @@ def _requests(spark, data_dir):
     return S.distinct_requests(read_table(spark, data_dir, "requests"))
 
 
-def answer_requests(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME,
-                    model_location: str | None = None, out: str | None = None) -> DataFrame:
-    model = _model(spark, data_dir, model_location)
-    answers = S.answer_text_requests(S.for_model(_requests(spark, data_dir), name), model)
-    return _write(answers, spark, "responses", out)
+def answer_requests_default_model(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME,
+                                  models: str | None = None, out: str | None = None) -> DataFrame:
+    """Answers of the model that serves ``name`` now, with its run_id; without one every request gets an error."""
+    served = served_model(spark, data_dir, name, models)
+    requests = S.for_model(_requests(spark, data_dir), name)
+    if served.problem or not served.takes_text:
+        answers = S.refused(requests, served.problem or "the deployment takes feature rows, not text")
+    else:
+        answers = S.answer_text_requests(requests, served.load(spark))
+    run_id = F.lit(served.run_id).cast("long").alias("run_id")
+    return _write(answers.select("request_id", run_id, "predictions", "error"), spark, "responses", out)
 
 
-def featurize_requests(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
-    """Feature requests from text requests, with the latent (r = 100) featurizer."""
-    model = _model(spark, data_dir, model_location, n_components=100)
+def answer_requests(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None,
+                    out: str | None = None) -> DataFrame:
+    return answer_requests_default_model(spark, data_dir, name, models, out).drop("run_id")
+
+
+def featurize_requests(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None) -> DataFrame:
+    """Feature requests from all text requests, with the featurizer of the model that serves ``name``."""
+    model = served_model(spark, data_dir, name, models).load(spark)
     return S.featurize_text_requests(_requests(spark, data_dir), model)
 
 
 def answer_vector_requests(spark: SparkSession, data_dir: str, name: str = VECTOR_NAME,
-                           model_location: str | None = None, out: str | None = None) -> DataFrame:
-    """Predictor-only answers with the centres of the latent-space model."""
-    if model_location is None:
-        model_location, _ = reproducible_model(spark, data_dir, n_components=100)
-    centres, _ = model_store.load_predictor(spark, model_location)
+                           models: str | None = None, out: str | None = None) -> DataFrame:
+    """Predictor-only answers with the centres of the model that serves ``name``."""
+    centres, _ = model_store.load_predictor(spark, served_model(spark, data_dir, name, models).location)
     reqs = read_table(spark, data_dir, "vector_requests").dropDuplicates(["request_id"]) \
         .where(F.col("model_name") == name)
     return _write(S.answer_feature_requests(reqs, centres), spark, "vector-responses", out)
@@ -138,43 +149,23 @@ def route_requests_to_deployment(spark: SparkSession, data_dir: str) -> DataFram
     return routed.select("request_id", "deployment_id", "run_id", "predictor_only")
 
 
-def answer_requests_routed(spark: SparkSession, data_dir: str, root: str | None = None,
+def answer_requests_routed(spark: SparkSession, data_dir: str, models: str | None = None,
                            out: str | None = None) -> DataFrame:
-    """Every request answered by the model deployed for its name when it arrived.
-
-    One model per run is trained (from the runs table) and loaded once; the
-    routed requests of each deployment are answered with its run's model.
-    """
-    root = root or scratch_path(spark, "routed-models")
+    """Every request answered by the model deployed for its name when it arrived; each model is loaded once."""
     routed = S.route(_requests(spark, data_dir), read_table(spark, data_dir, "deployments")).persist()
     served = routed.where(F.col("deployment_id").isNotNull() & ~F.col("predictor_only")) \
-        .select("deployment_id", "run_id").distinct().collect()
-    runs = {r["run_id"]: r for r in read_table(spark, data_dir, "runs").collect()}
-    cache: dict = {}
-    parts = []
-    for dep in sorted(served, key=lambda d: d["deployment_id"]):
-        run_row = runs.get(dep["run_id"])
-        mine = routed.where(F.col("deployment_id") == dep["deployment_id"])
-        if run_row is None:
-            parts.append(mine.select("request_id", F.lit(None).cast("array<int>").alias("predictions"),
-                                     F.lit("the deployment's training run is unknown").alias("error"), "deployment_id"))
-            continue
-        location = os.path.join(root, str(dep["run_id"]))
-        if dep["run_id"] not in cache:
-            train_run(spark, data_dir, run_row, root, cache.setdefault("features", {}))
-            cache[dep["run_id"]] = model_store.load_model(spark, location)
-        parts.append(S.answer_text_requests(mine, cache[dep["run_id"]])
-                     .withColumn("deployment_id", F.lit(dep["deployment_id"]).cast("long")))
-    unserved = routed.where(F.col("deployment_id").isNull() | F.col("predictor_only")).select(
-        "request_id", F.lit(None).cast("array<int>").alias("predictions"),
-        F.when(F.col("deployment_id").isNull(), F.lit("no deployment serves this model name at receipt time"))
-        .otherwise(F.lit("deployment takes feature rows, not text")).alias("error"),
-        "deployment_id")
-    answered = unserved
-    for p in parts:
-        answered = answered.unionByName(p)
-    return _write(answered.select("request_id", "deployment_id", "predictions", "error"),
-                  spark, "routed-responses", out)
+        .select("deployment_id", "run_id").distinct().orderBy("deployment_id").collect()
+    run_ids = {d["run_id"] for d in served}
+    saved = model_store.saved_runs(spark, models or trained_models(spark, data_dir, run_ids))
+    loaded = {i: model_store.load_model(spark, saved[i]) for i in run_ids if i in saved}
+    parts = [S.refused(routed.where(F.col("deployment_id").isNull()), "no deployment serves this model name at receipt time"),
+             S.refused(routed.where("predictor_only"), "the deployment takes feature rows, not text")]
+    for dep in served:
+        mine = routed.where((F.col("deployment_id") == dep["deployment_id"]) & ~F.col("predictor_only"))
+        parts.append(S.answer_text_requests(mine, loaded[dep["run_id"]]) if dep["run_id"] in loaded
+                     else S.refused(mine, "the deployment's training run is unknown"))
+    answers = reduce(DataFrame.unionByName, parts).join(routed.select("request_id", "deployment_id"), "request_id")
+    return _write(answers.select("request_id", "deployment_id", "predictions", "error"), spark, "routed-responses", out)
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,15 +184,11 @@ def request_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(S.delays(_requests(spark, data_dir)))
 
 
-def request_topics(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME) -> DataFrame:
+def request_topics(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None) -> DataFrame:
     """Each instance's cluster and the dominant group of that cluster in training."""
-    location, run = reproducible_model(spark, data_dir)
-    model = model_store.load_model(spark, location)
-    partition = run.features.corpus.select("doc_id", "label").join(run.assignment, "doc_id")
-    topics = small_side(cluster_purity(partition).select("cluster", F.col("majority_label").alias("topic")))
-    reqs = S.for_model(_requests(spark, data_dir), name) \
-        .where(R.text_outcome(F.col("body")) == R.OK)
-    inst = S.predict_instances(reqs, model)
-    return (inst.join(topics, "cluster", "left")
+    served = served_model(spark, data_dir, name, models)
+    topics = cluster_purity(served.assignments(spark)).select("cluster", F.col("majority_label").alias("topic"))
+    reqs = S.for_model(_requests(spark, data_dir), name).where(R.text_outcome(F.col("body")) == R.OK)
+    return (S.predict_instances(reqs, served.load(spark)).join(topics, "cluster", "left")
             .select("request_id", F.col("position").cast("int").alias("position"), "cluster",
                     cluster_name(F.col("cluster")).alias("cluster_name"), "topic"))

@@ -10,6 +10,7 @@ also write ``progress/``.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,11 +45,12 @@ class TrainedRun:
 
 def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = None,
           minibatch: bool = True, seed: int = 42, fixed_start: bool = False,
-          iterations: int = 5) -> TrainedRun:
-    """Fit LSA (randomized, as the original solver) if asked, then k-means.
+          iterations: int | None = 5) -> TrainedRun:
+    """Fit the exact latent basis if asked, then k-means.
 
-    ``fixed_start`` selects the reproducible k-means (hash-order start and
-    ``iterations`` Lloyd iterations) instead of k-means++ seeding.
+    ``fixed_start`` selects the reproducible full k-means (hash-order start and
+    ``iterations`` Lloyd iterations, or as many as it takes up to 100 if None)
+    instead of k-means++ seeding.
     """
     k = n_labels(cf.corpus) if k is None else int(k)
     v = s = None
@@ -56,14 +58,14 @@ def train(cf: CorpusFeatures, k: int | None = None, n_components: int | None = N
     progress = []
     space = cf
     if n_components and n_components > 0:
-        s, v = L.randomized_svd(cf.features, cf.dim, int(n_components), seed=int(seed) % (2 ** 32))
+        s, v = L.exact_svd(cf.features, cf.dim, int(n_components))
         pct = L.percent(variance_ratio(cf, v))
         space = latent_space(cf, v)
-    if fixed_start:
-        centres = fixed_start_kmeans(space, k, iterations, seed).centres
-    elif minibatch:
+    if minibatch and not fixed_start:
         fitted = km.minibatch(space.features, k, int(seed), space.dim)
         centres, progress = fitted.centres, fitted.trace
+    elif fixed_start:
+        centres = fixed_start_kmeans(space, k, iterations, seed).centres
     else:
         init, _ = km.kmeanspp_start(space.features, k, int(seed), space.dim)
         centres = km.lloyd(space.features, init, max_iter=100).centres
@@ -87,13 +89,18 @@ def write_progress(spark: SparkSession, run: TrainedRun, location: str) -> DataF
     return spark.read.parquet(path)
 
 
-def write_run(run: TrainedRun, location: str) -> DataFrame:
-    """Save the model parts and the run's tables; return the written assignments."""
-    spark = run.features.corpus.sparkSession
-    model_store.save_model(spark, run.model, location)
+def save_fitted(run: TrainedRun, location: str) -> None:
+    """Save the model parts and which cluster each training document is in."""
+    model_store.save_model(run.features.corpus.sparkSession, run.model, location)
     labelled = run.features.corpus.select("doc_id", "label").join(run.assignment, "doc_id")
     labelled.select("doc_id", "label", "cluster").write.parquet(
         os.path.join(location, "assignments"))
+
+
+def write_run(run: TrainedRun, location: str) -> DataFrame:
+    """Save the model parts and the run's tables; return the written assignments."""
+    spark = run.features.corpus.sparkSession
+    save_fitted(run, location)
     points = silhouette_points(run.space, run.assignment, 1000)
     scorecard(run.features, run.assignment, run.space.dim, points).withColumn(
         "explained_variance_pct", F.lit(run.explained_variance_pct).cast("int")) \
@@ -146,8 +153,8 @@ RUN_SCHEMA = ("run_id long, n_docs long, n_features int, n_clusters int, homogen
               "explained_variance_pct int")
 
 
-def train_run(spark: SparkSession, data_dir: str, run_row, root: str, cache: dict | None = None) -> TrainedRun:
-    """Train the run described by one row of the runs table, saved under root/run_id."""
+def train_run(spark: SparkSession, data_dir: str, run_row, cache: dict | None = None) -> TrainedRun:
+    """Train the run described by one row of the runs table, with reproducible clusters."""
     docs = filter_categories(corpus(spark, data_dir), run_row["categories"])
     key = (tuple(sorted(run_row["categories"] or [])) if run_row["categories"] is not None else None,
            int(run_row["min_df"]), float(run_row["max_df"]), int(run_row["max_features"]))
@@ -157,10 +164,24 @@ def train_run(spark: SparkSession, data_dir: str, run_row, root: str, cache: dic
                                      max_df=float(run_row["max_df"]),
                                      max_features=int(run_row["max_features"]), checkpoint=True)
     cf = cache[key]
-    run = train(cf, k=run_row["n_clusters"], n_components=run_row["n_components"],
-                minibatch=bool(run_row["minibatch"]), seed=int(run_row["seed"]))
-    write_run(run, os.path.join(root, str(run_row["run_id"])))
-    return run
+    return train(cf, k=run_row["n_clusters"], n_components=run_row["n_components"],
+                 minibatch=bool(run_row["minibatch"]), seed=int(run_row["seed"]),
+                 fixed_start=not run_row["minibatch"], iterations=None)
+
+
+def save_runs(spark: SparkSession, data_dir: str, run_ids, models: str) -> dict[int, str]:
+    """Train the runs not yet in the catalogue of ``models`` and save them there; return where each run is.
+
+    Ids that the runs table doesn't hold are left out.
+    """
+    saved, cache = model_store.saved_runs(spark, models), {}
+    missing = [int(i) for i in set(run_ids) - saved.keys() if i is not None]
+    for row in read_table(spark, data_dir, "runs").where(F.col("run_id").isin(missing)).orderBy("run_id").collect():
+        location = os.path.join(models, f"run-{row['run_id']}-{uuid.uuid4().hex[:12]}")
+        save_fitted(train_run(spark, data_dir, row, cache), location)
+        model_store.register_run(spark, models, row["run_id"], location)
+        saved[row["run_id"]] = location
+    return saved
 
 
 def train_runs_grid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -170,7 +191,9 @@ def train_runs_grid(spark: SparkSession, data_dir: str, root: str | None = None)
     cache: dict = {}
     rows = []
     for r in runs:
-        train_run(spark, data_dir, r, root, cache)
+        location = os.path.join(root, str(r["run_id"]))
+        write_run(train_run(spark, data_dir, r, cache), location)
+        model_store.register_run(spark, root, r["run_id"], location)
         card = spark.read.parquet(os.path.join(root, str(r["run_id"]), "scorecard")).first()
         cf_dim = spark.read.parquet(os.path.join(root, str(r["run_id"]), "featurizer", "meta")).first()
         k = spark.read.parquet(os.path.join(root, str(r["run_id"]), "predictor", "centres")).count()

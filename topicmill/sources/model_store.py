@@ -6,11 +6,18 @@ Layout under a location (any Hadoop URI Spark can write)::
     predictor/descriptions  cluster int, name string, top_terms string
     featurizer/vocabulary   term, term_idx, df, cf, idf
     featurizer/stop_words   term
-    featurizer/meta         n_docs, n_features, n_components
+    featurizer/meta         n_docs, n_features, n_components, word_pairs
     featurizer/projection   component, singular_value, loadings array<double>
 
 The predictor and the featurizer are separate parts: either can be written,
-copied or read alone (a predictor-only service needs no featurizer).
+copied or read alone (a predictor-only service needs no featurizer).  In place of centres the
+predictor may be any fitted Spark ML pipeline, kept in ``predictor/pipeline``.
+
+A folder of models has a ``catalogue`` of the training runs saved in it::
+
+    catalogue               run_id long, location string, saved_at timestamp
+
+A run is entered once its model is complete, so that readers never meet half a model.
 """
 
 from __future__ import annotations
@@ -18,6 +25,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +55,8 @@ def save_featurizer(spark: SparkSession, featurizer: TfidfModel, location: str,
     spark.createDataFrame([(w,) for w in featurizer.stop_words], "term string") \
         .coalesce(1).write.parquet(os.path.join(path, "stop_words"))
     r = 0 if projection is None else int(projection.shape[1])
-    spark.createDataFrame([(int(featurizer.n_docs), int(featurizer.n_features), r)],
-                          "n_docs long, n_features int, n_components int") \
+    spark.createDataFrame([(int(featurizer.n_docs), int(featurizer.n_features), r, featurizer.word_pairs)],
+                          "n_docs long, n_features int, n_components int, word_pairs boolean") \
         .coalesce(1).write.parquet(os.path.join(path, "meta"))
     if projection is not None:
         sv = np.zeros(r) if singular_values is None else singular_values
@@ -64,6 +73,30 @@ def save_model(spark: SparkSession, model: TopicModel, location: str, with_featu
     return location
 
 
+def save_pipeline(model: PipelineModel, location: str) -> None:
+    """Save any fitted Spark ML pipeline as the predictor of a model."""
+    model.save(os.path.join(location, "predictor", "pipeline"))
+
+
+def load_pipeline(location: str) -> PipelineModel:
+    return PipelineModel.load(os.path.join(location, "predictor", "pipeline"))
+
+
+def register_run(spark: SparkSession, models: str, run_id: int, location: str) -> None:
+    """Enter a completely saved run into the catalogue of the folder ``models``."""
+    entry = spark.createDataFrame([(int(run_id), location)], "run_id long, location string")
+    entry.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(os.path.join(models, "catalogue"))
+
+
+def saved_runs(spark: SparkSession, models: str) -> dict[int, str]:
+    """Where each run of the catalogue is saved, by run_id; of one saved again the latest place."""
+    try:
+        entries = spark.read.schema("run_id long, location string, saved_at timestamp").parquet(os.path.join(models, "catalogue"))
+    except AnalysisException:
+        return {}
+    return {r["run_id"]: r["location"] for r in entries.orderBy("saved_at").collect()}
+
+
 def load_predictor(spark: SparkSession, location: str) -> tuple[np.ndarray, list[str] | None]:
     """Centres (k x width) and the cluster descriptions if saved."""
     path = os.path.join(location, "predictor")
@@ -81,7 +114,7 @@ def load_featurizer(spark: SparkSession, location: str):
     words = sorted(r["term"] for r in spark.read.parquet(os.path.join(path, "stop_words")).collect())
     meta = spark.read.parquet(os.path.join(path, "meta")).first()
     featurizer = TfidfModel(vocab=vocab, stop_words=words, n_docs=int(meta["n_docs"]),
-                            n_features=int(meta["n_features"]))
+                            n_features=int(meta["n_features"]), word_pairs=meta["word_pairs"])
     projection = singular = None
     if int(meta["n_components"]) > 0:
         rows = spark.read.parquet(os.path.join(path, "projection")).orderBy("component").collect()

@@ -72,6 +72,15 @@ VECTOR_REQUESTS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+FLOWERS_SCHEMA = T.StructType([
+    T.StructField("flower_id", T.LongType()),
+    T.StructField("sepal_length", T.DoubleType()),
+    T.StructField("sepal_width", T.DoubleType()),
+    T.StructField("petal_length", T.DoubleType()),
+    T.StructField("petal_width", T.DoubleType()),
+    T.StructField("species", T.StringType()),
+])
+
 SCHEMAS = {
     "posts": POSTS_SCHEMA,
     "newsgroups": NEWSGROUPS_SCHEMA,
@@ -80,6 +89,7 @@ SCHEMAS = {
     "deployments": DEPLOYMENTS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
     "vector_requests": VECTOR_REQUESTS_SCHEMA,
+    "flowers": FLOWERS_SCHEMA,
 }
 
 
