@@ -24,6 +24,8 @@ CORPUS_COLUMNS = ["doc_id", "message_id", "split", "label", "posted_at", "ingest
 NULL_GROUP = "null_group"
 UNKNOWN_GROUP = "unknown_group"
 EMPTY_TEXT = "empty_text"
+# Records of text files that can't be parsed never get that far.
+MALFORMED = "malformed"
 
 
 def validate_posts(posts: DataFrame, newsgroups: DataFrame) -> DataFrame:

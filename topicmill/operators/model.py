@@ -60,10 +60,14 @@ class TopicModel:
         return assign_nearest(feats, self.centres).select(*keys, "cluster", "sq_distance")
 
 
+# Dense rows whose squared length is below this hold rounding errors of zero.
+ZERO_ROW = 1e-18
+
+
 def unit_rows(col: str = "latent") -> F.Column:
-    """A dense row divided by its Euclidean length; a zero row stays zero."""
+    """A dense row divided by its Euclidean length; a zero row stays as it is."""
     return F.aggregate(col, F.lit(0.0), lambda a, x: a + x * x,
-                       lambda a: F.when(a > 0, F.transform(col, lambda x: x / F.sqrt(a))).otherwise(F.col(col)))
+                       lambda a: F.when(a > ZERO_ROW, F.transform(col, lambda x: x / F.sqrt(a))).otherwise(F.col(col)))
 
 
 def latent_rows(df: DataFrame, col: str = "latent", normalize: bool = True) -> DataFrame:

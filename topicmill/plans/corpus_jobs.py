@@ -11,6 +11,7 @@ from topicmill.operators import corpus as C
 from topicmill.operators.stopwords import clean_stop_lists
 from topicmill.plans.common import corpus
 from topicmill.session import scratch_path
+from topicmill.sources.post_files import RAW, read_post_files
 from topicmill.sources.tables import read_table
 
 
@@ -35,6 +36,21 @@ def write_checked(posts: DataFrame, newsgroups: DataFrame, path: str) -> DataFra
     return posts.sparkSession.read.parquet(path)
 
 
+def ingest_post_files(spark: SparkSession, path: str, file_format: str, newsgroups: DataFrame,
+                      out_dir: str | None = None) -> DataFrame:
+    """``ingest_posts`` for a feed of ``json`` or ``csv`` files.
+
+    Records that can't be parsed are quarantined with their raw content, whatever post they were meant to be.
+    """
+    out_dir = out_dir or scratch_path(spark, "ingest-files")
+    records = read_post_files(spark, path, file_format).dropDuplicates(["doc_id", RAW])
+    checked = C.validate_posts(records, newsgroups).withColumn(
+        "reason", F.when(F.col(RAW).isNotNull(), C.MALFORMED).otherwise(F.col("reason")))
+    table = os.path.join(out_dir, "posts_checked")
+    C.with_status(checked).write.partitionBy("status").parquet(table)
+    return C.corpus_part(spark.read.parquet(table))
+
+
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.union_splits(corpus(spark, data_dir))
 

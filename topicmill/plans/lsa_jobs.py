@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.vectors import project_rows
 from topicmill.operators import lsa as L
 from topicmill.operators.describe import centres_to_long
+from topicmill.operators.metrics import silhouette
 from topicmill.operators.model import unit_rows
+from topicmill.plans.cluster_jobs import SILHOUETTE_SAMPLE, silhouette_points
 from topicmill.plans.common import CorpusFeatures, corpus_features, fixed_start_kmeans
 
 DEFAULT_RANK = 100
@@ -91,6 +93,14 @@ def lsa_back_project(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK,
     return back_project(spark, cl.centres, v, cf.vocab)
 
 
+def silhouette_latent(spark: SparkSession, data_dir: str, r: int = DEFAULT_RANK) -> DataFrame:
+    """Silhouette of the reproducible k-means on unit latent rows, measured between these rows within the usual sample."""
+    cf = corpus_features(spark, data_dir, checkpoint=True)
+    _, v = _basis(cf, r, exact=True)
+    space = latent_space(cf, v)
+    return silhouette(silhouette_points(space, fixed_start_kmeans(space).assignment, SILHOUETTE_SAMPLE), space.dim)
+
+
 def latent_features(cf: CorpusFeatures, v: np.ndarray, normalize: bool = True) -> DataFrame:
     """Unit-length latent rows in packed form (idx = 0..r-1), checkpointed."""
     from topicmill.operators.model import latent_rows
