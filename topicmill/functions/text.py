@@ -41,3 +41,16 @@ def tokenize(col: Column) -> Column:
 def cluster_name(col: Column) -> Column:
     """'Cluster ' followed by the two-digit cluster number."""
     return F.format_string("Cluster %02d", col)
+
+
+def own_words(col: Column) -> Column:
+    """What the author of a message wrote: no header, quoted lines or signature.
+
+    The header ends at the first empty line; the signature starts at the last line of two hyphens
+    and a space.  Quotes start with ``>``, and the line before them ends with ``writes:``.
+    """
+    lines = F.split(F.regexp_replace(col, r"\n\z", ""), "\n", -1)
+    body = F.slice(lines, F.array_position(lines, "") + 1, F.size(lines))
+    from_end = F.array_position(F.reverse(body), "-- ")
+    unsigned = F.when(from_end > 0, F.slice(body, F.lit(1), (F.size(body) - from_end).cast("int"))).otherwise(body)
+    return F.array_join(F.filter(unsigned, lambda x: ~(x.startswith(">") | x.endswith("writes:"))), "\n")

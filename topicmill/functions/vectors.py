@@ -25,7 +25,7 @@ def centres_fit_broadcast(centres: np.ndarray) -> bool:
     return centres.size * 8 <= MAX_BROADCAST_BYTES
 
 
-def _flatten(batch: pa.RecordBatch, idx_name: str, val_name: str):
+def flatten_rows(batch: pa.RecordBatch, idx_name: str, val_name: str):
     idx_arr = batch.column(idx_name)
     val_arr = batch.column(val_name)
     lengths = idx_arr.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -61,7 +61,7 @@ def assign_nearest(df: DataFrame, centres: np.ndarray, idx_col: str = "idx", val
         cur_norms = np.einsum("ij,ij->i", cur, cur)
         for batch in batches:
             n = batch.num_rows
-            rows, flat_idx, flat_val = _flatten(batch, idx_col, val_col)
+            rows, flat_idx, flat_val = flatten_rows(batch, idx_col, val_col)
             d = squared_distances(rows, flat_idx, flat_val, n, cur, cur_norms)
             best = np.argmin(d, axis=1) if n else np.zeros(0, dtype=np.int64)
             cols = list(batch.columns) + [
@@ -85,7 +85,7 @@ def min_distance(df: DataFrame, centres: np.ndarray, idx_col: str = "idx",
         norms = np.einsum("ij,ij->i", cur, cur)
         for batch in batches:
             n = batch.num_rows
-            rows, flat_idx, flat_val = _flatten(batch, idx_col, val_col)
+            rows, flat_idx, flat_val = flatten_rows(batch, idx_col, val_col)
             d = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
             best = d.min(axis=1) if n else np.zeros(0)
             yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(best, pa.float64())],
@@ -125,7 +125,7 @@ def sparse_times_dense(lengths: np.ndarray, flat_idx: np.ndarray, flat_val: np.n
 
 def _sparse_times_dense(batch: pa.RecordBatch, idx_name: str, val_name: str,
                         v: np.ndarray) -> np.ndarray:
-    _, flat_idx, flat_val = _flatten(batch, idx_name, val_name)
+    _, flat_idx, flat_val = flatten_rows(batch, idx_name, val_name)
     lengths = batch.column(idx_name).value_lengths().fill_null(0).to_numpy(
         zero_copy_only=False).astype(np.int64)
     return sparse_times_dense(lengths, flat_idx, flat_val, v)

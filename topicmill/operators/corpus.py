@@ -79,6 +79,12 @@ def clean_corpus(posts: DataFrame, newsgroups: DataFrame) -> tuple[DataFrame, Da
     return corpus, quarantine
 
 
+def without_group(posts: DataFrame, newsgroups: DataFrame) -> DataFrame:
+    """(doc_id, reason, text) of quarantined posts that have a text but no usable group."""
+    checked = validate_posts(posts, newsgroups).where(F.col("reason").isin(NULL_GROUP, UNKNOWN_GROUP) & ~is_blank(F.col("text")))
+    return checked.dropDuplicates(["doc_id"]).select("doc_id", "reason", "text")
+
+
 def union_splits(corpus: DataFrame) -> DataFrame:
     """The rows of both splits in one pass, cross-posted duplicates kept."""
     return corpus.where(F.col("split").isin("train", "test")).select("doc_id", "split", "label")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.hashing import unit_hash
-from topicmill.functions.vectors import (_flatten, assign_nearest, centres_fit_broadcast, min_distance,
+from topicmill.functions.vectors import (flatten_rows, assign_nearest, centres_fit_broadcast, min_distance,
                                          squared_distances)
 from topicmill.operators.corpus import first_in_hash_order, hash_positions, with_hash_key
 from topicmill.session import scratch_path
@@ -98,7 +98,7 @@ def add_statistics(total: np.ndarray, batch: pa.RecordBatch, cur: np.ndarray, no
     n, (k, dim) = batch.num_rows, cur.shape
     if n == 0:
         return
-    rows, flat_idx, flat_val = _flatten(batch, "idx", "val")
+    rows, flat_idx, flat_val = flatten_rows(batch, "idx", "val")
     away = squared_distances(rows, flat_idx, flat_val, n, cur, norms)
     best = np.argmin(away, axis=1)
     moved = np.ones(n) if prev is None else (

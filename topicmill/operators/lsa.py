@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicmill.functions.vectors import _flatten, sparse_times_dense
+from topicmill.functions.vectors import flatten_rows, sparse_times_dense
 
 
 def fix_signs(v: np.ndarray) -> np.ndarray:
@@ -69,7 +69,7 @@ def gram_times(features: DataFrame, q: np.ndarray) -> np.ndarray:
         basis = bc.value
         acc = np.zeros((dim, width))
         for batch in batches:
-            rows, flat_idx, flat_val = _flatten(batch, "idx", "val")
+            rows, flat_idx, flat_val = flatten_rows(batch, "idx", "val")
             if not len(rows):
                 continue
             lengths = batch.column("idx").value_lengths().fill_null(0).to_numpy(

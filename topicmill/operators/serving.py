@@ -50,6 +50,13 @@ def predict_instances(requests: DataFrame, model: TopicModel,
     return model.score(texts, keys=INSTANCE_KEY, normalize=normalize).select(*INSTANCE_KEY, "cluster")
 
 
+def instances_with_day(requests: DataFrame) -> DataFrame:
+    """(request_id, position, day, text) for every instance of every valid request; the UTC day it was sent."""
+    valid = requests.where(R.text_outcome(F.col("body")).isin(R.OK, R.EMPTY))
+    return valid.select("request_id", utc_date(F.col("sent_at")).alias("day"),
+                        F.posexplode(R.instance_texts(F.col("body"))).alias("position", "text"))
+
+
 def answer_text_requests(requests: DataFrame, model: TopicModel) -> DataFrame:
     """(request_id, predictions array<int>, error string) for de-duplicated requests."""
     checked = requests.withColumn("outcome", R.text_outcome(F.col("body")))

@@ -7,19 +7,21 @@ seed 42, k = number of labels), so their results can be recomputed exactly.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import cluster_name
+from topicmill.functions.text import cluster_name, own_words
 from topicmill.operators import describe as D
 from topicmill.operators import kmeans as km
 from topicmill.operators import metrics as M
-from topicmill.operators.corpus import first_in_hash_order
+from topicmill.operators.corpus import first_in_hash_order, label_index, without_group
 from topicmill.plans.common import (Clustering, CorpusFeatures, corpus, corpus_features,
                                     fixed_start_kmeans, label_centres, n_labels, partition_table)
+from topicmill.sources.tables import read_table
 
 DEFAULT_SEED = 42
 DEFAULT_ITERATIONS = 5
@@ -117,6 +119,31 @@ def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.assign(cf.features, centres).select("doc_id", "cluster", "sq_distance")
 
 
+def label_quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each post without a usable group, the group whose centroid its text is nearest to."""
+    cf = corpus_features(spark, data_dir)
+    centres, _ = label_centres(cf)
+    lost = without_group(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "newsgroups"))
+    placed = km.assign(cf.fitted.model.transform(lost, keys=("doc_id", "reason")), centres)
+    known = F.size("idx") > 0
+    return (placed.join(F.broadcast(label_index(cf.corpus)), F.col("cluster") == F.col("label_id"), "left")
+            .select("doc_id", "reason", F.when(known, F.col("label")).alias("proposed_label"),
+                    F.when(known, F.col("sq_distance")).alias("sq_distance")))
+
+
+def clustering_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well clusters fit the groups with whole texts and with the authors' own words only."""
+    docs = corpus(spark, data_dir)
+    k, found = n_labels(docs), []
+    for variant, text in (("full", F.col("text")), ("body", own_words(F.col("text")))):
+        cf = corpus_features(spark, data_dir, docs.withColumn("text", text), checkpoint=True)
+        worded = replace(cf, fitted=replace(cf.fitted, features=cf.features.where(F.size("idx") > 0)))
+        scores = M.label_scores(partition_table(cf, fixed_start_kmeans(worded, k, DEFAULT_ITERATIONS, DEFAULT_SEED).assignment))
+        found.append(scores.select(F.lit(variant).alias("variant"), F.col("n").alias("n_docs"), F.lit(cf.dim).alias("n_features"),
+                                   "v_measure", "adjusted_rand"))
+    return found[0].unionByName(found[1])
+
+
 def cluster_top_terms(spark: SparkSession, data_dir: str, n_terms: int = D.DEFAULT_TOP_TERMS) -> DataFrame:
     """Top terms of the label centroids (the default term-space centres)."""
     cf = corpus_features(spark, data_dir)

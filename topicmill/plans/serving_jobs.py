@@ -21,6 +21,7 @@ from topicmill.functions.text import cluster_name
 from topicmill.functions.vectors import assign_nearest
 from topicmill.operators import serving as S
 from topicmill.operators.approx import delay_quantiles
+from topicmill.operators.explain import daily_drift, explained
 from topicmill.operators.metrics import cluster_purity
 from topicmill.operators.model import TopicModel, unit_rows
 from topicmill.plans.common import corpus
@@ -129,6 +130,24 @@ def answer_requests(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME
     return answer_requests_default_model(spark, data_dir, name, models, out).drop("run_id")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None) -> DataFrame:
+    """For each answered text its cluster, the runner-up and the words that decided between them."""
+    served = served_model(spark, data_dir, name, models)
+    if served.problem or not served.takes_text:
+        return spark.createDataFrame([], "request_id long, position int, cluster int, runner_up int, margin double, terms array<string>")
+    texts = S.instances_with_day(S.for_model(_requests(spark, data_dir), name))
+    return explained(texts, served.load(spark), S.INSTANCE_KEY)
+
+
+def serving_drift_daily(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None) -> DataFrame:
+    """Per day, how far answered texts lie from the served model's clusters and how their topic mix differs."""
+    served = served_model(spark, data_dir, name, models)
+    if served.problem or not served.takes_text:
+        return spark.createDataFrame([], "day date, n_instances long, n_unknown long, mean_sq_distance double, mix_shift double")
+    texts = S.instances_with_day(S.for_model(_requests(spark, data_dir), name))
+    return daily_drift(texts, served.load(spark), served.assignments(spark), S.INSTANCE_KEY)
+
+
 def featurize_requests(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME, models: str | None = None) -> DataFrame:
     """Feature requests from all text requests, with the featurizer of the model that serves ``name``."""
     model = served_model(spark, data_dir, name, models).load(spark)
