@@ -129,7 +129,10 @@ def found_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def without_credentials(docs: DataFrame, text_column: str = "text", mark: str = "[credential]") -> DataFrame:
-    """``docs`` with every credential in the text replaced by ``mark``."""
+    """``docs`` with every credential in the text replaced by ``mark``.
+
+    Null and empty texts stay as they are, and so do repeated rows and all other columns.
+    """
     def clean(text: str | None) -> str | None:
         spans = sum(credential_spans(text or ""), [])
         return redacted(text, spans, mark) if spans else text
