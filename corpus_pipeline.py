@@ -21,27 +21,39 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop poor documents, and boilerplate lines from the others."""
+    """Drop poor documents, and boilerplate lines from the others.
+
+    Null and empty texts go; repeated rows stay or go together.
+    """
     return recounted(kept_documents(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Texts without words, null ones too, are one group; of repeated rows one stays.
+    """
     return without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document, or the same one, already holds."""
+    """Remove passages that an earlier document, or the same one, already holds.
+
+    Every row stays, if only with an empty text; null texts stay null.
+    """
     return recounted(without_repeated_passages(docs, PASSAGE_BYTES))
 
 
 def credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts."""
+    """Mask credentials in the texts; every row stays, null and empty texts as they are."""
     return recounted(without_credentials(docs))
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every document to a batch of documents of similar length in tokens."""
+    """Assign every document to a batch of documents of similar length in tokens.
+
+    Null and empty texts have length 0; repeated rows each get a place.
+    """
     return packed(docs, token_count(F.col("text"), rank_file()), LENGTH_BUCKETS, BATCH_TOKENS)
 
 
