@@ -92,3 +92,12 @@ def test_posts_without_a_group_get_the_nearest_one(spark, small_dir, scratch):
     rows.select("*", *others).select(posts.columns).write.parquet(f"{scratch}/posts.parquet")
     got = sorted((r.doc_id, r.reason, r.proposed_label, r.sq_distance is None) for r in cluster_jobs.label_quarantined_posts(spark, scratch).collect())
     assert got == [(5, "null_group", labels[0], False), (6, "unknown_group", labels[1], False), (7, "null_group", None, True)]
+
+
+def test_boilerplate_variants(spark, small_dir):
+    got = {r.variant: r for r in cluster_jobs.clustering_without_boilerplate(spark, small_dir).collect()}
+    whole = cluster_jobs.corpus_features(spark, small_dir)
+    assert got["full"].n_features == whole.dim and got["full"].n_docs == whole.features.where(F.size("idx") > 0).count()
+    assert got["full"].n_docs == whole.features.count()  # no wordless text, so the usual clustering is the same
+    assert got["full"].v_measure == pytest.approx(cluster_jobs.v_measure_score(spark, small_dir).first()[0])
+    assert got["body"].n_features < got["full"].n_features and got["body"].n_docs <= got["full"].n_docs
