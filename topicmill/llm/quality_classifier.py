@@ -10,6 +10,7 @@ probabilities.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,7 +44,7 @@ def text_statistics(text: bytes) -> list[float]:
     n_words, n_lines = max(len(words), 1), max(len(lines), 1)
     classes = sum(np.bincount(CLASS_OF[np.frombuffer(text[at:at + (1 << 20)], np.uint8)], minlength=len(BYTE_CLASSES) + 1)
                   for at in range(0, len(text) or 1, 1 << 20))
-    return [*(classes / max(len(text), 1)).tolist(), np.log1p(len(words)), len(text) / n_words, np.log1p(n_words / n_lines),
+    return [*(classes / max(len(text), 1)).tolist(), math.log1p(len(words)), len(text) / n_words, math.log1p(n_words / n_lines),
             len(set(words)) / n_words, len(set(lines)) / n_lines]
 
 
