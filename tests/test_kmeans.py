@@ -197,3 +197,27 @@ def test_hash_walk_skips_vectors_that_differ_in_rounding_only(spark):
     assert 500 in ids and np.abs(centres[0] - centres[1]).max() > 0.1
     with pytest.raises(ValueError, match="fewer than 3"):
         km.hash_walk_start(rows, 3, 42, 2)
+
+
+def test_moved_rows_are_counted_exactly(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 12)) * (rng.random((400, 12)) < 0.5)
+    df = spark.createDataFrame([(i, np.flatnonzero(r).tolist(), r[r != 0].tolist()) for i, r in enumerate(x)],
+                               "doc_id long, idx array<int>, val array<double>").repartition(3)
+    nearest = lambda c: np.argmin(((x[:, None] - c) ** 2).sum(axis=2), axis=1)
+    centres = x[:6]
+    for spread in (1e-3, 0.05, 2.0):
+        now = centres + rng.normal(size=centres.shape) * spread
+        *_, moved = km.pass_statistics(df, now, centres)
+        assert moved == (nearest(now) != nearest(centres)).sum()
+
+
+def test_seeding_sends_one_row_per_partition(spark):
+    x = np.random.default_rng(9).normal(size=(200, 4))
+    df = spark.createDataFrame([(i, [0, 1, 2, 3], r.tolist()) for i, r in enumerate(x)],
+                               "doc_id long, idx array<int>, val array<double>").repartition(3)
+    entrants = df.withColumn("draw", F.lit(1.0) + F.col("doc_id") % 7)
+    winners = km.race_winners(entrants, x[:2]).collect()
+    keys = (1.0 + np.arange(200) % 7) / np.maximum(((x[:, None] - x[:2]) ** 2).sum(axis=2).min(axis=1), 1e-300)
+    assert len(winners) == 3
+    assert min((r.key, r.doc_id) for r in winners)[1] == np.argmin(keys)
