@@ -83,3 +83,20 @@ def test_restarts_lead_to_the_same_basis(spark, monkeypatch):
     _, expected, rows = np.linalg.svd(x)
     assert s == pytest.approx(expected[:4], rel=1e-9)
     assert np.abs(v - L.fix_signs(rows[:4].T)).max() < 1e-6
+
+
+def test_column_statistics_come_back_as_one_row_per_partition(spark):
+    x = np.random.default_rng(6).normal(size=(50, 7)) * (np.arange(50) % 5 > 0)[:, None]
+    df = spark.createDataFrame([(np.flatnonzero(r).tolist(), r[r != 0].tolist()) for r in x], "idx array<int>, val array<double>").repartition(60)
+    sums, squares, n = L.column_sums(df, 9)
+    assert n == 50 and squares == pytest.approx((x ** 2).sum()) and sums == pytest.approx([*x.sum(axis=0), 0, 0])
+    assert L.column_sums(df.limit(0), 9)[2] == 0
+
+
+def test_wide_rows_are_spread_in_parts(spark, monkeypatch):
+    from topicmill.functions import vectors
+    monkeypatch.setattr(vectors, "_SPREAD_NUMBERS", 30)
+    x = np.random.default_rng(7).normal(size=(25, 10)) * (np.random.default_rng(8).random((25, 10)) < 0.3)
+    batch = vectors.pa.RecordBatch.from_pydict({"idx": [np.flatnonzero(r) for r in x], "val": [r[r != 0] for r in x]})
+    parts = [p.copy() for p in vectors.spread_rows(batch, 10)]
+    assert max(map(len, parts)) == 3 and np.array_equal(np.vstack(parts), x)
