@@ -221,3 +221,8 @@ def test_seeding_sends_one_row_per_partition(spark):
     keys = (1.0 + np.arange(200) % 7) / np.maximum(((x[:, None] - x[:2]) ** 2).sum(axis=2).min(axis=1), 1e-300)
     assert len(winners) == 3
     assert min((r.key, r.doc_id) for r in winners)[1] == np.argmin(keys)
+
+
+def test_a_pass_of_mini_batches_never_takes_more_tasks_than_allowed():
+    assert [km.batches_per_group(n) for n in (1, 16, 512, 513, 5600)] == [16, 16, 16, 17, 175]
+    assert all(-(-n // km.batches_per_group(n)) <= km.MAX_GROUPS for n in range(1, 20_000))
