@@ -27,3 +27,14 @@ def test_existing_models_are_not_replaced(spark, small_dir, scratch):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         training.reproducible_model(spark, small_dir, scratch, n_components=5)
     assert (model_store.load_model(spark, scratch).centres == before.centres).all()
+
+
+def test_runs_on_the_same_features_share_their_latent_basis(spark, small_dir, monkeypatch):
+    from topicmill.plans import common, training
+
+    found, solve = [], common.exact_svd
+    monkeypatch.setattr(common, "exact_svd", lambda features, dim, r: found.append(r) or solve(features, dim, r))
+    cf = common.corpus_features(spark, small_dir, checkpoint=True)
+    first, second, other = (training.train(cf, k=3, n_components=r, fixed_start=True, iterations=1) for r in (4, 4, 3))
+    assert found == [4, 3]
+    assert (first.model.projection == second.model.projection).all() and other.model.projection.shape[1] == 3
