@@ -71,3 +71,12 @@ def test_word_pairs_follow_the_removal_of_stop_words(spark):
     docs = spark.createDataFrame([(1, "The disk of the drive"), (2, "disk"), (3, None)], "doc_id long, text string")
     tokens = {r.doc_id: r.tokens for r in TF.document_tokens(docs, ["the", "of"], word_pairs=True).collect()}
     assert tokens == {1: ["disk", "drive", "disk drive"], 2: ["disk"], 3: []}
+
+
+def test_fitting_groups_nothing_by_document(spark):
+    fit = TF.fit_tfidf(six_docs(spark), STOP, checkpoint=False)
+    assert "Exchange" not in fit.features._jdf.queryExecution().executedPlan().toString()
+    by_document = TF.term_statistics(TF.term_counts(fit.tokens))
+    assert sorted(fit.stats.collect()) == sorted(by_document.collect())
+    repeated = spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["b"]), (3, []), (4, None)], "doc_id long, tokens array<string>")
+    assert sorted(tuple(r) for r in TF.token_statistics(repeated).collect()) == [("a", 1, 1), ("b", 2, 3)]
