@@ -17,17 +17,26 @@ def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
+KNOWN = [(name, len(t), set(zip(t, t[1:]))) for name, t in ((name, words_of(text)) for name, text in wordings())]
+
+
 def plain_statements(text, similarity):
-    words, known = words_of(text), {}
-    for name, template in sorted((name, words_of(t)) for name, t in wordings()):
-        known.setdefault(tuple(template[:2]), []).append((name, template))
-    for i, first_words in enumerate(zip(words, words[1:])):
-        best = (0, None)
-        for name, template in known.get(first_words, []):
-            a, b = (set(zip(w, w[1:])) for w in (words[i:i + len(template)], template))
-            best = max(best, (round(2 * len(a & b) / (len(a) + len(b)), 9), name), key=lambda x: x[0])
-        if best[0] >= similarity:
-            yield best[1], best[0]
+    words, stretches = words_of(text), []
+    pairs = list(zip(words, words[1:]))
+    for name, size, wording in KNOWN:
+        shared = len(wording.intersection(pairs))
+        if 2 * shared < similarity * (shared + len(wording)):
+            continue
+        for i in {max(place - before, 0) for place, pair in enumerate(pairs) if pair in wording for before in range(size - 1)}:
+            stretch = set(pairs[i:i + size - 1])
+            dice = 2 * len(stretch & wording) / (len(stretch) + len(wording))
+            if dice >= similarity:
+                stretches.append((-len(stretch & wording), -dice, i, name, size))
+    kept = []
+    for _, dice, i, name, size in sorted(stretches):
+        if all(i >= k + n or k >= i + size for k, n, *_ in kept):
+            kept.append((i, size, name, round(-dice, 9)))
+    return [k[2:] for k in kept]
 
 
 def found(spark, texts, **options):
@@ -67,6 +76,23 @@ def test_usual_variants(spark):
     assert found(spark, prose) == []
 
 
+def test_statements_with_another_beginning(spark):
+    mit, gnu = FULL_TEXTS["MIT"].split(), GNU_NOTICE.format(name="General Public License", version=3).split()
+    texts = {
+        " ".join(["We", "grant", *mit[3:]]): "MIT",
+        " ".join(["Example", "is", *gnu[3:]]): "GPL-3.0",
+        "It is available, under the terms of the MIT License.": "MIT",
+        "Licenced under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0"}
+    assert [(r.id, r.nth, r.licence) for r in sorted(found(spark, list(texts)))] == [(i, 0, name) for i, name in enumerate(texts.values())]
+
+
+def test_neighbouring_statements_are_kept_apart(spark):
+    text = "\u0130 " + FULL_TEXTS["MIT"].replace("Permission is", "We") + FULL_TEXTS["MIT"] + "\nReleased under the ISC License"
+    rows = sorted(found(spark, [text]))
+    assert [(r.nth, r.licence, r.dice == 1) for r in rows] == [(0, "MIT", False), (1, "MIT", True), (2, "ISC", True)]
+    assert [r.statement for r in rows[1:]] == [FULL_TEXTS["MIT"].strip() + "\n", "Released under the ISC License"]
+
+
 def test_the_statement_is_quoted_as_it_stands(spark):
     assert [r.statement.strip(" .\n") for r in found(spark, ["a\nLicensed under the\n# MIT  License.\nb"])] == ["Licensed under the\n# MIT  License"]
 
