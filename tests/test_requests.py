@@ -88,3 +88,16 @@ def test_routing_uses_half_open_intervals(spark):
     routed = S.route(reqs.withColumn("model_key", R.F.lower(R.F.trim("model_name"))), deps)
     got = {r.request_id: r.deployment_id for r in routed.collect()}
     assert got == {1: 2, 2: 1, 3: None}
+
+
+def test_request_features_are_regrouped_without_their_zeros(spark):
+    model = TopicModel(TF.fit_tfidf(six_docs(spark), STOP).model, np.zeros((1, 6)))
+    docs = spark.createDataFrame([(1, "scsi disk"), (2, "zzz")], "doc_id long, text string")
+    vectors = {r.doc_id: r.vec for r in S.feature_vectors(model, docs, ("doc_id",)).collect()}
+    assert [len(vectors[i].indices) for i in (1, 2)] == [2, 0] and vectors[1].size == 6
+    # made-up request bodies
+    bodies = [(1, '{"instances":[["scsi disk","zzz"],[],["zzz"],["scsi disk"]]}'), (2, '{"instances":[]}'), (3, "{oops")]
+    answers = {r.request_id: r for r in S.featurize_text_requests(spark.createDataFrame(bodies, "request_id long, body string"), model).collect()}
+    known, unknown = vectors[1].toArray().tolist(), [0.0] * 6
+    assert answers[1].instances == [known + unknown, [], unknown, known]
+    assert answers[2].instances == [] and answers[3].instances is None and answers[3].error

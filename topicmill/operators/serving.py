@@ -70,36 +70,37 @@ def answer_text_requests(requests: DataFrame, model: TopicModel) -> DataFrame:
                     F.when(~is_valid, F.concat(F.lit("invalid request: "), F.col("outcome"))).alias("error")))
 
 
-def dense_features(model: TopicModel, docs: DataFrame, keys) -> DataFrame:
-    """(keys..., vec array<double>): each document's full-width feature vector.
+def feature_vectors(model: TopicModel, docs: DataFrame, keys) -> DataFrame:
+    """(keys..., vec): each document's features as a Spark ML vector, which stores only what isn't zero.
 
     Width n_features (tf-idf weights by vocabulary index), or r with a
     projection (latent values, not re-normalized).
     """
     if model.projection is not None:
-        return model.features(docs, keys=keys, normalize=False).select(*keys, F.col("val").alias("vec"))
-    return model.featurizer.unit_vectors(docs, keys=keys).select(*keys, vector_to_array("unit").alias("vec"))
+        return model.features(docs, keys=keys, normalize=False).select(*keys, array_to_vector("val").alias("vec"))
+    return model.featurizer.unit_vectors(docs, keys=keys).select(*keys, F.col("unit").alias("vec"))
 
 
 def featurize_text_requests(requests: DataFrame, model: TopicModel) -> DataFrame:
     """(request_id, instances array<array<double>>, error): the transformer step alone.
 
-    An instance of m documents becomes their vectors concatenated in order.
+    An instance of m documents becomes their vectors concatenated in order.  Vectors are regrouped
+    as they are stored and written out at full width only in the finished answer.
     """
     checked = requests.withColumn("valid", R.documents_valid(F.col("body")))
     valid = checked.where("valid")
     inst = valid.select("request_id", F.posexplode(R.instance_documents(F.col("body"))).alias("position", "docs"))
     docs = inst.select("request_id", "position", F.posexplode("docs").alias("dpos", "text"))
-    vecs = dense_features(model, docs, ("request_id", "position", "dpos"))
-    per_instance = (vecs.groupBy("request_id", "position")
-                    .agg(F.flatten(_ordered("vec", "dpos")).alias("flat")))
+    vecs = feature_vectors(model, docs, ("request_id", "position", "dpos"))
+    per_instance = vecs.groupBy("request_id", "position").agg(_ordered("vec", "dpos").alias("vecs"))
     empty = inst.where(F.size("docs") == 0).select(
-        "request_id", "position", F.array().cast("array<double>").alias("flat"))
+        "request_id", "position", F.array().cast(per_instance.schema["vecs"].dataType).alias("vecs"))
     per_request = (per_instance.unionByName(empty)
-                   .groupBy("request_id").agg(_ordered("flat").alias("answer")))
+                   .groupBy("request_id").agg(_ordered("vecs").alias("answer")))
+    flat = F.transform("answer", lambda instance: F.flatten(F.transform(instance, lambda v: vector_to_array(v))))
     return (checked.join(per_request, "request_id", "left")
             .select("request_id",
-                    F.when(F.col("valid"), F.coalesce("answer", F.array().cast("array<array<double>>")))
+                    F.when(F.col("valid"), F.coalesce(flat, F.array().cast("array<array<double>>")))
                     .alias("instances"),
                     F.when(~F.col("valid"), F.lit("invalid request body")).alias("error")))
 
