@@ -100,3 +100,39 @@ def test_wide_rows_are_spread_in_parts(spark, monkeypatch):
     batch = vectors.pa.RecordBatch.from_pydict({"idx": [np.flatnonzero(r) for r in x], "val": [r[r != 0] for r in x]})
     parts = [p.copy() for p in vectors.spread_rows(batch, 10)]
     assert max(map(len, parts)) == 3 and np.array_equal(np.vstack(parts), x)
+
+
+@pytest.fixture()
+def multiplied(monkeypatch):
+    """Products with plain matrices in place of feature tables, and the number of directions of each."""
+    widths = []
+
+    def product(x, q):
+        widths.append(q.shape[1])
+        return x.T @ (x @ q)
+
+    monkeypatch.setattr(L, "gram_times", product)
+    return widths
+
+
+def test_few_directions_are_multiplied_for_an_exact_basis(multiplied):
+    x = np.random.default_rng(9).normal(size=(900, 600)) * (np.arange(600) + 1.0) ** -0.3
+    s, v = L.exact_svd(x, 600, 60)
+    _, expected, rows = np.linalg.svd(x, full_matrices=False)
+    assert s == pytest.approx(expected[:60], rel=1e-9)
+    assert np.abs(v - L.fix_signs(rows[:60].T)).max() < 1e-6
+    assert sum(multiplied) < 600
+
+
+def test_singular_values_that_occur_many_times_are_all_found(multiplied):
+    x = np.diag(np.repeat([3.0, 2.0, 1.0], [30, 30, 340]))
+    s, v = L.exact_svd(x, 400, 50, oversample=8)
+    assert s == pytest.approx([3.0] * 30 + [2.0] * 20)
+    assert np.abs(v.T @ v - np.eye(50)).max() < 1e-9
+
+
+def test_products_with_a_basis_skip_empty_rows(spark):
+    x = np.random.default_rng(10).normal(size=(1203, 9)) * (np.arange(1203) % 4 > 0)[:, None]
+    df = spark.createDataFrame([(np.flatnonzero(r).tolist(), r[r != 0].tolist()) for r in x], "idx array<int>, val array<double>")
+    q = np.random.default_rng(11).normal(size=(9, 3))
+    assert np.abs(L.gram_times(df, q) - x.T @ x @ q).max() < 1e-9
